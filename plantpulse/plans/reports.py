@@ -1,0 +1,36 @@
+"""Daily sensor reports over the landed readings and the sensor master."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ..operators import durations, enrich
+from ..session import configure
+from ..sources.files import read_table
+
+
+def _monitored(spark: SparkSession, data_dir: str) -> DataFrame:
+    configure(spark)
+    readings = read_table(spark, data_dir, "readings")
+    master = read_table(spark, data_dir, "tag_master")
+    return enrich.monitored_readings(readings, master)
+
+
+def tag_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes per day, plant, tag and health status, gaps taken per tag and day."""
+    return durations.time_in_state(_monitored(spark, data_dir), "status")
+
+
+def tag_alarm_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes per day, plant, tag in and out of alarm, gaps taken per tag and day."""
+    return durations.time_in_state(_monitored(spark, data_dir), "alarm")
+
+
+def tag_health_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As the health report, with gaps taken within each plant's series of a tag."""
+    return durations.time_in_state(_monitored(spark, data_dir), "status", by_series=True)
+
+
+def tag_alarm_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As the alarm report, with gaps taken within each plant's series of a tag."""
+    return durations.time_in_state(_monitored(spark, data_dir), "alarm", by_series=True)
