@@ -26,11 +26,13 @@ def bucket_seconds_for(df: DataFrame, default: int) -> int:
 
 def neighbours(df: DataFrame, series: list[str | Column], ts: str, order: list[str],
                bucket_seconds: int, prev: bool = True, next_: bool = False,
-               ts_only: bool = False) -> DataFrame:
+               ts_only: bool = False, keep_bucket: bool = False) -> DataFrame:
     """Add ``_prev`` and/or ``_next``: the ordering key of the previous / next row
     of the same series, as a struct with fields ``ts`` and each of ``order``
     (with ``ts_only``, the struct holds just ``ts``, and the bucket summary is a
-    plain min / max of the time).
+    plain min / max of the time).  ``keep_bucket`` keeps the series struct
+    ``_sk``, the bucket ``_b`` and the row's own ordering key ``_o``, for a
+    further window on the same partitioning.
 
     Rows are ordered by ``ts`` then ``order``, ascending with NULLs first;
     ``ts`` must not be NULL.  Rows whose ordering keys are all equal are
@@ -71,4 +73,5 @@ def neighbours(df: DataFrame, series: list[str | Column], ts: str, order: list[s
         cols["_prev"] = F.coalesce("_p_in", "_p_b")
     if next_:
         cols["_next"] = F.coalesce("_n_in", "_n_b")
-    return out.withColumns(cols).drop("_p_in", "_p_b", "_n_in", "_n_b", "_sk", "_b", "_o")
+    out = out.withColumns(cols).drop("_p_in", "_p_b", "_n_in", "_n_b")
+    return out if keep_bucket else out.drop("_sk", "_b", "_o")

@@ -43,6 +43,11 @@ STEP_OUTCOMES = _schema(
     "plant string, step string, sub_sections string, file string, error string, "
     "error_loc string")
 
+def with_columns(schema: StructType, columns: str) -> StructType:
+    """A new schema: ``schema`` followed by ``columns`` (``schema`` is unchanged)."""
+    return StructType(list(schema.fields) + list(_schema(columns).fields))
+
+
 LANDED = {
     "readings": READINGS,
     "waste": WASTE,
@@ -65,6 +70,10 @@ EXPORT = _schema(
     "run_date date, source string, ts timestamp_ntz, plant string, type string, tag string, "
     "value double, unit string, status string, u_id string, batch_id bigint")
 
+# Stored tables of the ingest cycle carry the group of batches that wrote
+# each row; it names the partition a replay of that group rewrites.
+INGEST_PROGRESS = _schema("batch_group bigint, last_batch bigint, applied_at timestamp_ntz")
+
 TAG_HEALTH = _schema(
     "day date, plant string, tag string, status string, minutes bigint")
 
