@@ -218,7 +218,7 @@ def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "validate")
     failing.write.mode("overwrite").parquet(f"{root}/quarantine")
     passing.withColumn("day", F.to_date("ts")).write.mode("overwrite").partitionBy(
-        "day", "batch_id").parquet(f"{root}/readings")
+        "day").parquet(f"{root}/readings")
     return spark.read.schema(failing.schema).parquet(f"{root}/quarantine")
 
 

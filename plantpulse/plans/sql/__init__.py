@@ -11,7 +11,14 @@ from importlib import resources
 
 
 def load(name: str) -> str:
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    """The SQL of ``name``; ``{{other}}`` inside it stands for the query
+    ``other``, so that views over a report restate the report once."""
+    text = resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    while "{{" in text:
+        start = text.index("{{")
+        end = text.index("}}", start)
+        text = text[:start] + "(\n" + load(text[start + 2:end].strip()) + "\n)" + text[end + 2:]
+    return text
 
 
 def names() -> list[str]:
