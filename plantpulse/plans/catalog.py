@@ -512,3 +512,80 @@ def late_report_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     store.health.write_new(durations.time_in_state(monitored, "status"))
     store.alarm.write_new(durations.time_in_state(monitored, "alarm"))
     return daily.rerun_late_days(spark, readings, master, store)
+
+
+# Streams, run once through everything landed ---------------------------------
+
+def _landing(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingest cycle as streams over the landed tables; returns the stored readings."""
+    from ..streaming.common import run_to_end
+    from ..streaming.ingest import start_ingest_streams
+    (master,) = _tables(spark, data_dir, "tag_master")
+    root = new_run_dir(spark, "stream_ingest")
+    store = IngestStore(spark, f"{root}/store")
+    landing = {n: _landing(data_dir, n) for n in ("readings", "waste", "master_updates")}
+    run_to_end(start_ingest_streams(spark, landing, master, store, f"{root}/_checkpoints",
+                                    available_now=True))
+    return store.stored_readings()
+
+
+def stream_tag_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily health report maintained from the readings stream."""
+    from ..streaming.common import run_to_end
+    from ..streaming.reports import start_health_stream
+    (master,) = _tables(spark, data_dir, "tag_master")
+    root = new_run_dir(spark, "stream_health")
+    run_to_end([start_health_stream(spark, _landing(data_dir, "readings"), master, root,
+                                    f"{root}/_checkpoints/health", available_now=True)])
+    return PartitionedTable(spark, f"{root}/tag_health", schemas.TAG_HEALTH, ("day",)).read()
+
+
+def stream_waste_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waste month replacement run from the waste stream; returns the waste table."""
+    from ..streaming.common import run_to_end
+    from ..streaming.tables import start_waste_stream
+    configure(spark)
+    root = new_run_dir(spark, "stream_waste")
+    store = IngestStore(spark, f"{root}/store")
+    run_to_end([start_waste_stream(spark, _landing(data_dir, "waste"), store,
+                                   f"{root}/_checkpoints/waste", available_now=True)])
+    return store.stored_waste()
+
+
+def stream_hourly_tag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly statistics per series maintained from the readings stream."""
+    from ..streaming.common import run_to_end
+    from ..streaming.reports import hourly_view, start_hourly_stream
+    configure(spark)
+    root = new_run_dir(spark, "stream_hourly")
+    run_to_end([start_hourly_stream(spark, _landing(data_dir, "readings"), root,
+                                    f"{root}/_checkpoints/hourly", available_now=True)])
+    return hourly_view(spark, root)
+
+
+def stream_alarm_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monitored readings above their limit, appended as their batches land."""
+    from ..streaming.common import run_to_end
+    from ..streaming.reports import start_alarm_feed
+    (master,) = _tables(spark, data_dir, "tag_master")
+    root = new_run_dir(spark, "stream_alarms")
+    run_to_end([start_alarm_feed(spark, _landing(data_dir, "readings"), master, f"{root}/alarms",
+                                 f"{root}/_checkpoints/alarms", available_now=True)])
+    return spark.read.parquet(f"{root}/alarms").select("ts", "plant", "type", "tag", "value",
+                                                       "alert_limit", "batch_id")
+
+
+def stream_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run log maintained from the step-outcome stream."""
+    from ..streaming.common import run_to_end
+    from ..streaming.tables import start_run_log_stream
+    configure(spark)
+    root = new_run_dir(spark, "stream_run_log")
+    run_to_end([start_run_log_stream(spark, _landing(data_dir, "step_outcomes"), root,
+                                     f"{root}/_checkpoints/run_log", available_now=True)])
+    return (PartitionedTable(spark, f"{root}/run_log", schemas.RUN_LOG, ("day",)).read()
+            .select(*schemas.RUN_LOG.fieldNames()))

@@ -72,7 +72,7 @@ class IngestStore:
     def export(self) -> PartitionedTable:
         schema = schemas.with_columns(schemas.EXPORT, "batch_group bigint")
         return PartitionedTable(self.spark, f"{self.root}/export", schema,
-                                ("run_date", "batch_group"))
+                                ("run_date", "source", "batch_group"))
 
     def last_applied_batch(self) -> int | None:
         if not self.progress.exists():
@@ -140,10 +140,16 @@ def store_master(store: IngestStore, initial_master: DataFrame, updates: DataFra
     store.master.replace(master_ops.upsert_master(current, updates))
 
 
-def store_export(store: IngestStore, readings: DataFrame, waste: DataFrame,
+def store_export(store: IngestStore, readings: DataFrame | None, waste: DataFrame | None,
                  group: int | None = None) -> None:
-    """Export each batch's emission and waste rows under its run date."""
-    rows = shape.export_rows(readings, waste)
+    """Export each batch's emission and waste rows under its run date.
+
+    Partitions are (run date, source, group), so the readings and the waste
+    of a group can be exported together or by separate streams.
+    """
+    empty = store.spark.createDataFrame([], schemas.WASTE)
+    r = readings if readings is not None else empty.drop("unit")
+    rows = shape.export_rows(r, waste if waste is not None else empty)
     group = first_batch(rows) if group is None else group
     if group is None:
         return
