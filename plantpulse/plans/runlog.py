@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import traceback
 from contextlib import contextmanager
 
@@ -46,6 +47,11 @@ class StepLog:
         return spark.createDataFrame(self.rows, schemas.STEP_OUTCOMES)
 
 
+# Streams of one application run their micro-batch handlers on separate
+# threads of the driver; they share the run log, which takes one writer.
+_RUN_LOG_WRITER = threading.Lock()
+
+
 def run_log_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, schemas.RUN_LOG, ("day",))
 
@@ -55,6 +61,12 @@ def store_run_log(spark: SparkSession, log_path: str, csv_dir: str | None,
     """Replace each (day, job) slice of the run log with the rows of the
     outcomes' latest run for it, in one partition rewrite per call; other jobs
     and days are kept.  ``csv_dir`` receives a headed CSV of each touched day."""
+    with _RUN_LOG_WRITER:
+        _store_run_log(spark, log_path, csv_dir, outcomes)
+
+
+def _store_run_log(spark: SparkSession, log_path: str, csv_dir: str | None,
+                   outcomes: DataFrame) -> None:
     from ..operators.runlog import last_runs
 
     table = run_log_table(spark, log_path)

@@ -17,10 +17,12 @@ def read_jdbc(spark: SparkSession, url: str, table: str, schema: StructType, *,
     The bounds only decide the split points; rows outside them are still read
     by the first and last ranges.  Columns are selected and cast to the
     declared types so that the result never depends on the driver's type
-    mapping.
+    mapping.  Database timestamps arrive in the session time zone (UTC, see
+    ``session.configure``) and are cast to zone-less timestamps; range
+    partitioning needs them zoned on the way in.
     """
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    reader = reader.option("fetchsize", fetch_size).option("preferTimestampNTZ", "true")
+    reader = reader.option("fetchsize", fetch_size)
     for k, v in (properties or {}).items():
         reader = reader.option(k, v)
     if partition_column and lower_bound is not None and upper_bound is not None:
