@@ -43,13 +43,17 @@ def upsert_by_day(table: PartitionedTable, new_rows: DataFrame, state: str) -> N
     """Upsert report rows: a new row replaces the stored row of its key, stored
     rows without a new row stay, new keys are added.  Only the days present
     in ``new_rows`` are rewritten."""
+    new_rows = new_rows.select(*table.schema.fieldNames())
     days = sorted(r[0] for r in new_rows.select("day").distinct().collect())
-    stored = table.read().where(F.col("day").isin(days))
+    touched = table.stored_partitions(F.col("day").isin(days))
+    if not touched:
+        table.write_new(new_rows)
+        return
+    stored = table.read().where(F.col("day").isin([t[0] for t in touched]))
     new_keys = new_rows.select(report_key(state).alias("_key"))
     kept = (stored.withColumn("_key", report_key(state))
             .join(new_keys, "_key", "left_anti").drop("_key"))
-    table.rewrite(kept.unionByName(new_rows.select(*table.schema.fieldNames())),
-                  [(d,) for d in days])
+    table.rewrite(kept.unionByName(new_rows), touched)
 
 
 @dataclass

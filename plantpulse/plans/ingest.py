@@ -158,7 +158,8 @@ def store_export(store: IngestStore, readings: DataFrame | None, waste: DataFram
 
 def write_snapshots(store: IngestStore, readings: DataFrame, waste: DataFrame) -> None:
     """Headed CSV snapshots of the cycle's emission and waste rows and of the master."""
-    write_csv_snapshot(shape.stored_readings_rows(readings), f"{store.snapshot_dir}/emission")
+    write_csv_snapshot(shape.stored_readings_rows(readings),
+                       f"{store.snapshot_dir}/emission")
     write_csv_snapshot(waste_ops.stored_waste_rows(waste), f"{store.snapshot_dir}/waste")
     write_csv_snapshot(store.master.read(), f"{store.snapshot_dir}/master")
 

@@ -87,7 +87,12 @@ class PartitionedTable:
 
     def rewrite(self, rows: DataFrame, touched: list[tuple]) -> None:
         """Replace the ``touched`` partitions with ``rows`` (which may be
-        derived from this table); touched partitions without rows end empty."""
+        derived from this table); touched partitions without rows end empty.
+        When no stored partition is touched, ``rows`` cannot depend on stored
+        rows and are written directly."""
+        if not touched:
+            self.write_new(rows)
+            return
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
         self._ordered(rows).write.mode("overwrite").partitionBy(*self.partition_cols).parquet(staging)
         staged = self.spark.read.schema(self.schema).parquet(staging)

@@ -16,12 +16,16 @@ def configure(spark: SparkSession) -> SparkSession:
 
     Timestamps are zone-less and read as UTC; adaptive execution re-plans joins
     and coalesces small shuffle partitions at run time and splits skewed join
-    partitions.
+    partitions.  Only runtime SQL settings are changed, so a session built by
+    the deployment keeps its resources.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # Partitioned writes keep up to this many files open per task instead of
+    # sorting each task's rows by partition first.
+    spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", "64")
     return spark
 
 
