@@ -14,7 +14,7 @@ from .. import schemas
 from ..functions.text import norm
 from ..operators import durations, enrich
 from .runlog import StepLog, store_run_log
-from .tables import PartitionedTable
+from .tables import PartitionedTable, remove_own_folder
 
 REPORT_JOB = "daily_report"
 REPORT_TIME = dt.time(6, 30)
@@ -42,18 +42,20 @@ def report_key(state: str) -> F.Column:
 def upsert_by_day(table: PartitionedTable, new_rows: DataFrame, state: str) -> None:
     """Upsert report rows: a new row replaces the stored row of its key, stored
     rows without a new row stay, new keys are added.  Only the days present
-    in ``new_rows`` are rewritten."""
-    new_rows = new_rows.select(*table.schema.fieldNames())
-    days = sorted(r[0] for r in new_rows.select("day").distinct().collect())
-    touched = table.stored_partitions(F.col("day").isin(days))
+    in ``new_rows`` are rewritten.  The new rows are computed once, into a
+    staging folder, and their days read from its partition folders."""
+    staged, staging, present = table.stage(new_rows.select(*table.schema.fieldNames()))
+    days = sorted({p[0] for p in present}, key=str)
+    touched = table.stored_partitions(days)
     if not touched:
-        table.write_new(new_rows)
-        return
-    stored = table.read().where(F.col("day").isin([t[0] for t in touched]))
-    new_keys = new_rows.select(report_key(state).alias("_key"))
-    kept = (stored.withColumn("_key", report_key(state))
-            .join(new_keys, "_key", "left_anti").drop("_key"))
-    table.rewrite(kept.unionByName(new_rows), touched)
+        table.write_new(staged)
+    else:
+        stored = table.read().where(F.col("day").isin([t[0] for t in touched]))
+        new_keys = staged.select(report_key(state).alias("_key"))
+        kept = (stored.withColumn("_key", report_key(state))
+                .join(new_keys, "_key", "left_anti").drop("_key"))
+        table.rewrite(kept.unionByName(staged), touched)
+    remove_own_folder(table.spark, staging)
 
 
 @dataclass

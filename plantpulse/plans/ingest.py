@@ -126,7 +126,7 @@ def store_waste(store: IngestStore, waste: DataFrame, group: int | None = None)
     touched_where = F.col("day").isin(days) | (
         F.col("day").isNull() if None in incoming_days else F.lit(False))
     stored = table.read().where(touched_where)
-    touched = table.stored_partitions(touched_where)
+    touched = table.stored_partitions(days + ([None] if None in incoming_days else []))
     stored_rows = stored.select(*schemas.WASTE.fieldNames()[:-1], "batch_group")
     incoming = waste.withColumn("batch_group", F.lit(group).cast("long"))
     kept = waste_ops.surviving_waste(stored_rows, incoming, extra=("batch_group",))

@@ -25,10 +25,9 @@ def delete_emission_day(table: PartitionedTable, day: dt.date, type_word: str =
     trailing spaces; other types (NULL included), other days and NULL times
     are kept.  Only that day's partitions are rewritten, also when they end
     empty, so running it twice gives the same table."""
-    where = F.col("day") == F.lit(day)
-    touched = table.stored_partitions(where)
+    touched = table.stored_partitions([day])
     if not touched:
         return
-    day_rows = table.read().where(where)
+    day_rows = table.read().where(F.col("day") == F.lit(day))
     kept = day_rows.where(~F.coalesce(is_word("type", type_word), F.lit(False)))
     table.rewrite(kept, touched)

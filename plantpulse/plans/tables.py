@@ -47,6 +47,24 @@ def _partition_value(v) -> str:
     raise TypeError(f"partition values must be dates or integers, not {type(v).__name__}")
 
 
+def _typed_value(text: str, data_type):
+    """A partition folder's value back as the column's type (dates and integers)."""
+    from pyspark.sql.types import DateType
+    if text == NULL_PARTITION:
+        return None
+    return dt.date.fromisoformat(text) if isinstance(data_type, DateType) else int(text)
+
+
+def _sub_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of the ``column=value`` folders directly under ``path``."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    prefix = f"{column}="
+    return [st.getPath().getName()[len(prefix):] for st in fs.listStatus(p)
+            if st.isDirectory() and st.getPath().getName().startswith(prefix)]
+
+
 @dataclass
 class PartitionedTable:
     """A Parquet table at ``path`` partitioned by ``partition_cols`` (dates or
@@ -78,12 +96,38 @@ class PartitionedTable:
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.partition_cols).parquet(self.path))
 
-    def stored_partitions(self, where) -> list[tuple]:
-        """Partition values currently holding rows that match ``where``."""
-        if not path_exists(self.spark, self.path):
-            return []
-        return [tuple(r) for r in self.read().where(where)
-                .select(*self.partition_cols).distinct().collect()]
+    def partitions_under(self, root: str, first_values=None) -> list[tuple]:
+        """Partition values found under ``root`` by listing its folders (no
+        data is read), optionally only those whose first column is one of
+        ``first_values``."""
+        types = [self.schema[c].dataType for c in self.partition_cols]
+        found = [()]
+        for depth, column in enumerate(self.partition_cols):
+            nxt = []
+            for spec in found:
+                sub = "/".join(f"{c}={_partition_value(v)}"
+                               for c, v in zip(self.partition_cols, spec))
+                base = f"{root}/{sub}" if sub else root
+                if depth == 0 and first_values is not None:
+                    texts = [_partition_value(v) for v in first_values
+                             if path_exists(self.spark, f"{base}/{column}={_partition_value(v)}")]
+                else:
+                    texts = _sub_partitions(self.spark, base, column)
+                nxt.extend(spec + (_typed_value(t, types[depth]),) for t in texts)
+            found = nxt
+        return found
+
+    def stored_partitions(self, first_values) -> list[tuple]:
+        """Stored partitions whose first partition column is in ``first_values``."""
+        return self.partitions_under(self.path, list(first_values))
+
+    def stage(self, rows: DataFrame) -> tuple[DataFrame, str, set]:
+        """Write ``rows`` once to a new staging folder inside the table; returns
+        them read back, the folder, and the partitions they fill."""
+        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
+        self._ordered(rows).write.mode("overwrite").partitionBy(*self.partition_cols).parquet(staging)
+        staged = self.spark.read.schema(self.schema).parquet(staging).select(*self.schema.fieldNames())
+        return staged, staging, set(self.partitions_under(staging))
 
     def rewrite(self, rows: DataFrame, touched: list[tuple]) -> None:
         """Replace the ``touched`` partitions with ``rows`` (which may be
@@ -93,10 +137,7 @@ class PartitionedTable:
         if not touched:
             self.write_new(rows)
             return
-        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        self._ordered(rows).write.mode("overwrite").partitionBy(*self.partition_cols).parquet(staging)
-        staged = self.spark.read.schema(self.schema).parquet(staging)
-        present = {tuple(r) for r in staged.select(*self.partition_cols).distinct().collect()}
+        staged, staging, present = self.stage(rows)
         if present:
             (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(*self.partition_cols).parquet(self.path))

@@ -30,9 +30,11 @@ def start_health_stream(spark: SparkSession, readings_landing: str, master: Data
     """Keep a daily health report under ``root/tag_health`` current.
 
     Each micro-batch appends its readings to ``root/readings`` (partitions of
-    its own batch group), then recomputes only the days its readings touch
-    from all stored readings of those days and replaces those days' report
-    partitions.  Late batches therefore change exactly the days they touch.
+    its own batch group).  A tag's minutes on a day depend only on that tag's
+    readings of that day, so only the (day, tag) series the micro-batch
+    touches are recomputed, from all stored readings of those series, and
+    their report rows replaced in the touched days' partitions.  Late batches
+    therefore change exactly the days and tags they touch.
     """
     store = job.IngestStore(spark, root)
     report = PartitionedTable(spark, f"{root}/tag_health", schemas.TAG_HEALTH, ("day",))
@@ -42,14 +44,20 @@ def start_health_stream(spark: SparkSession, readings_landing: str, master: Data
         if group is None:
             return
         job.store_readings(store, df, group)
-        days = [r[0] for r in df.where(F.col("ts").isNotNull())
-                .select(F.to_date("ts")).distinct().collect()]
+        touched = (df.where(F.col("ts").isNotNull())
+                   .select(F.to_date("ts").alias("day"), norm("tag").alias("_kg")).distinct())
+        days = [r[0] for r in touched.select("day").distinct().collect()]
         if not days:
             return
-        stored = store.readings.read().where(F.col("day").isin(days))
+        touched = enrich.broadcast_if_small(touched)
+        stored = (store.readings.read().where(F.col("day").isin(days))
+                  .withColumn("_kg", norm("tag")).join(touched, ["day", "_kg"], "left_semi"))
         monitored = enrich.monitored_readings(stored.select(*schemas.READINGS.fieldNames()[:6]),
                                               master)
-        report.rewrite(durations.time_in_state(monitored, "status"), [(d,) for d in days])
+        fresh = durations.time_in_state(monitored, "status")
+        kept = (report.read().where(F.col("day").isin(days)).withColumn("_kg", norm("tag"))
+                .join(touched, ["day", "_kg"], "left_anti").drop("_kg"))
+        report.rewrite(kept.unionByName(fresh), report.stored_partitions(days))
 
     stream = stream_table(spark, readings_landing, schemas.READINGS, max_files_per_trigger)
     return for_each_batch(stream, on_batch, checkpoint, available_now)

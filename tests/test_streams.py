@@ -68,3 +68,37 @@ def test_alarm_feed_restart_adds_nothing(spark, sf_small):
                                      available_now=True)])
     assert _sorted(spark.read.parquet(f"{root}/out")) == _sorted(
         catalog.stream_alarm_feed(spark, sf_small))
+
+
+def test_health_stream_in_many_micro_batches_equals_batch_report(spark, sf_small):
+    from plantpulse.streaming.reports import start_health_stream
+    root = tempfile.mkdtemp(prefix="plantpulse-health-")
+    files = _land_in_files(spark, sf_small, "readings", f"{root}/landing")
+    assert files > 2
+    master = read_table(spark, sf_small, "tag_master")
+    run_to_end([start_health_stream(spark, f"{root}/landing", master, f"{root}/out", f"{root}/ck",
+                                    available_now=True, max_files_per_trigger=1)])
+    got = spark.read.parquet(f"{root}/out/tag_health").select("day", "plant", "tag", "status",
+                                                              "minutes")
+    assert _sorted(got) == _sorted(catalog.tag_health_daily(spark, sf_small))
+
+
+def test_waste_and_run_log_streams_in_many_micro_batches(spark, sf_small):
+    from plantpulse.streaming.tables import start_run_log_stream, start_waste_stream
+    root = tempfile.mkdtemp(prefix="plantpulse-tables-")
+    _land_in_files(spark, sf_small, "waste", f"{root}/landing/waste")
+    outcomes = read_table(spark, sf_small, "step_outcomes")
+    for day in sorted(r[0] for r in outcomes.select("run_date").distinct().collect())[:12]:
+        outcomes.where(F.col("run_date") == day).coalesce(1).write.mode("append").parquet(
+            f"{root}/landing/outcomes")
+    outcomes.where(F.col("run_date") >= sorted(
+        r[0] for r in outcomes.select("run_date").distinct().collect())[12]).coalesce(1) \
+        .write.mode("append").parquet(f"{root}/landing/outcomes")
+    store = ingest.IngestStore(spark, f"{root}/store")
+    run_to_end([start_waste_stream(spark, f"{root}/landing/waste", store, f"{root}/ck/w",
+                                   available_now=True, max_files_per_trigger=1),
+                start_run_log_stream(spark, f"{root}/landing/outcomes", f"{root}/log",
+                                     f"{root}/ck/l", available_now=True, max_files_per_trigger=1)])
+    assert _sorted(store.stored_waste()) == _sorted(catalog.replace_waste_month(spark, sf_small))
+    log = spark.read.parquet(f"{root}/log/run_log").select(*schemas.RUN_LOG.fieldNames())
+    assert _sorted(log) == _sorted(catalog.replace_run_log(spark, sf_small))
