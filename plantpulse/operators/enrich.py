@@ -71,6 +71,18 @@ def day_range(ts: str, first: date, last: date | None = None):
     return (F.col(ts) >= lo) & (F.col(ts) < hi)
 
 
+def on_days(ts: str, days) -> F.Column:
+    """Predicate for ``day(ts)`` in ``days`` as a union of timestamp ranges,
+    which reaches the Parquet scan (``to_date(ts) IN (...)`` would not)."""
+    days = sorted(set(days))
+    if not days:
+        return F.lit(False)
+    cond = day_range(ts, days[0])
+    for d in days[1:]:
+        cond = cond | day_range(ts, d)
+    return cond
+
+
 def readings_for_day(readings: DataFrame, day: date) -> DataFrame:
     """Readings whose ts falls on ``day`` (from midnight to the next midnight)."""
     return readings.where(day_range("ts", day))

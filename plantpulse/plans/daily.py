@@ -148,8 +148,7 @@ def rerun_late_days(spark: SparkSession, readings: DataFrame, master: DataFrame,
     late = late_report_days(readings, master)
     days = [r[0] for r in late.select("day").collect()]
     if days:
-        monitored = enrich.monitored_readings(
-            readings.where(F.to_date("ts").isin(days)), master)
+        monitored = enrich.monitored_readings(readings.where(enrich.on_days("ts", days)), master)
         upsert_by_day(store.health, durations.time_in_state(monitored, "status"), "status")
         upsert_by_day(store.alarm, durations.time_in_state(monitored, "alarm"), "alarm")
     return late

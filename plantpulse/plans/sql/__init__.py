@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some reports return.
+"""SQL statements (DuckDB dialect) of the rows that reports return.
 
 Each ``<name>.sql`` file computes the same rows as the report of that name,
 over views named after the landed tables.  The test suite compares the Spark

@@ -1,5 +1,5 @@
--- Minutes per day, plant, tag and health status, written the way the original
--- report states it: the previous reading is the next one in descending order.
+-- Minutes per day, plant, tag and health status; the previous reading of a
+-- tag is taken as the next one in descending order.
 WITH m AS (
   SELECT lower(rtrim(type)) AS kt, lower(rtrim(tag)) AS kg
   FROM tag_master
