@@ -544,6 +544,18 @@ def stream_tag_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return PartitionedTable(spark, f"{root}/tag_health", schemas.TAG_HEALTH, ("day",)).read()
 
 
+def stream_tag_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily alarm report maintained from the readings stream."""
+    from ..streaming.common import run_to_end
+    from ..streaming.reports import report_table, start_health_stream
+    (master,) = _tables(spark, data_dir, "tag_master")
+    root = new_run_dir(spark, "stream_alarm")
+    run_to_end([start_health_stream(spark, _landing(data_dir, "readings"), master, root,
+                                    f"{root}/_checkpoints/alarm", available_now=True,
+                                    state="alarm")])
+    return report_table(spark, root, "alarm").read()
+
+
 def stream_waste_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waste month replacement run from the waste stream; returns the waste table."""
     from ..streaming.common import run_to_end

@@ -24,10 +24,20 @@ HOURLY = schemas._schema(
     "value_count bigint, value_sum double, max_value double, day date")
 
 
+REPORTS = {"status": ("tag_health", schemas.TAG_HEALTH), "alarm": ("tag_alarm", schemas.TAG_ALARM)}
+
+
+def report_table(spark: SparkSession, root: str, state: str = "status") -> PartitionedTable:
+    name, schema = REPORTS[state]
+    return PartitionedTable(spark, f"{root}/{name}", schema, ("day",))
+
+
 def start_health_stream(spark: SparkSession, readings_landing: str, master: DataFrame,
                         root: str, checkpoint: str, available_now: bool = False,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep a daily health report under ``root/tag_health`` current.
+                        max_files_per_trigger: int | None = None,
+                        state: str = "status") -> StreamingQuery:
+    """Keep a daily health report under ``root/tag_health`` current (with
+    ``state="alarm"``, the alarm report under ``root/tag_alarm``).
 
     Each micro-batch appends its readings to ``root/readings`` (partitions of
     its own batch group).  A tag's minutes on a day depend only on that tag's
@@ -37,7 +47,7 @@ def start_health_stream(spark: SparkSession, readings_landing: str, master: Data
     therefore change exactly the days and tags they touch.
     """
     store = job.IngestStore(spark, root)
-    report = PartitionedTable(spark, f"{root}/tag_health", schemas.TAG_HEALTH, ("day",))
+    report = report_table(spark, root, state)
 
     def on_batch(df: DataFrame, epoch_id: int) -> None:
         group = job.first_batch(df)
@@ -54,7 +64,7 @@ def start_health_stream(spark: SparkSession, readings_landing: str, master: Data
                   .withColumn("_kg", norm("tag")).join(touched, ["day", "_kg"], "left_semi"))
         monitored = enrich.monitored_readings(stored.select(*schemas.READINGS.fieldNames()[:6]),
                                               master)
-        fresh = durations.time_in_state(monitored, "status")
+        fresh = durations.time_in_state(monitored, state)
         kept = (report.read().where(F.col("day").isin(days)).withColumn("_kg", norm("tag"))
                 .join(touched, ["day", "_kg"], "left_anti").drop("_kg"))
         report.rewrite(kept.unionByName(fresh), report.stored_partitions(days))

@@ -77,3 +77,14 @@ def test_day_range_equals_separate_days(spark):
     assert sorted(map(tuple, whole.where(whole.day == DAY).collect())) == \
         sorted(map(tuple, day.collect()))
     assert whole.where(whole.day == dt.date(2024, 1, 14)).count() == 1
+
+
+def test_report_minutes_never_exceed_the_gaps(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from plantpulse.plans import catalog
+    checked = catalog.report_totals_check(spark, odd_dir)
+    bound = F.floor(F.col("gap_seconds") / 60)
+    broken = checked.where((F.col("health_minutes") > bound) | (F.col("alarm_minutes") > bound)
+                           | (F.col("gap_seconds").isNull() & F.col("health_minutes").isNotNull()))
+    assert checked.count() > 0 and broken.count() == 0
