@@ -56,6 +56,15 @@ def reading_gaps(monitored: DataFrame, state: str = "status", by_series: bool =
     }).drop("_prev")
 
 
+def _spelled_sum(rows, keys: list[str], spelled: list[str], value: str, out: str):
+    """Sum ``value`` per ``keys`` and show the smallest raw spelling of each
+    ``spelled`` column.  Rows are first summed per keys and raw spellings with
+    a hash aggregate (combined map-side), so the minimum over strings, which
+    needs a sort-based aggregate, only runs on the few spelling variants."""
+    first = rows.groupBy(*keys, *spelled).agg(F.sum(value).alias("_part"))
+    return first.groupBy(*keys).agg(*[spelling(c) for c in spelled], F.sum("_part").alias(out))
+
+
 def time_in_state(monitored: DataFrame, state: str = "status", by_series: bool = False,
                   bucket_seconds: int | None = None) -> DataFrame:
     """Minutes per day, plant, tag and ``state`` (``status`` or ``alarm``).
@@ -64,18 +73,16 @@ def time_in_state(monitored: DataFrame, state: str = "status", by_series: bool =
     raw spelling of their group.
     """
     g = reading_gaps(monitored, state, by_series, bucket_seconds)
-    return (g.groupBy("day", "_kp", "_kg", "_ks")
-            .agg(spelling("plant"), spelling("tag"), spelling(state),
-                 F.sum("second_diff").alias("_secs"))
-            .select("day", "plant", "tag", state,
-                    floor_div(F.col("_secs"), 60).alias("minutes")))
+    totals = _spelled_sum(g, ["day", "_kp", "_kg", "_ks"], ["plant", "tag", state],
+                          "second_diff", "_secs")
+    return totals.select("day", "plant", "tag", state,
+                         floor_div(F.col("_secs"), 60).alias("minutes"))
 
 
 def gaps_by_day_tag(monitored: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """Gap seconds per day, plant and tag (NULL when all gaps are NULL)."""
     g = reading_gaps(monitored, "status", False, bucket_seconds)
-    return (g.groupBy("day", "_kp", "_kg")
-            .agg(spelling("plant"), spelling("tag"), F.sum("second_diff").alias("gap_seconds")))
+    return _spelled_sum(g, ["day", "_kp", "_kg"], ["plant", "tag"], "second_diff", "gap_seconds")
 
 
 def previous_reading_any_tag(monitored: DataFrame, bucket_seconds: int = 60) -> DataFrame:
