@@ -358,6 +358,12 @@ def data_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.data_gaps(readings)
 
 
+def stale_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series that stopped sending while their plant kept reporting."""
+    (readings,) = _tables(spark, data_dir, "readings")
+    return stats.stale_series(readings)
+
+
 # Waste, master and run log ---------------------------------------------------
 
 def waste_latest_figures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,6 +378,13 @@ def waste_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return waste_ops.waste_monthly_totals(waste_ops.latest_waste_figures(waste))
 
 
+def waste_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly waste tonnes per plant against the previous reported month."""
+    (waste,) = _tables(spark, data_dir, "waste")
+    totals = waste_ops.waste_monthly_totals(waste_ops.latest_waste_figures(waste))
+    return waste_ops.waste_month_over_month(totals)
+
+
 def master_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each master key with its validity period."""
     master, updates = _tables(spark, data_dir, "tag_master", "master_updates")
