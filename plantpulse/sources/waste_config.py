@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.expressions import is_real
 from ..functions.text import norm
+from ..operators.enrich import broadcast_if_small
 from .csv import read_csv_snapshot
 
 
@@ -33,6 +34,6 @@ def tonnes_with_config(latest_figures: DataFrame, config: DataFrame) -> DataFram
     of their plant and stream (NULL when the stream is not configured)."""
     c = config.select(norm("plant").alias("_cp"), norm("tag").alias("_cg"), "to_tonnes")
     return (latest_figures.withColumns({"_cp": norm("plant"), "_cg": norm("tag")})
-            .join(F.broadcast(c.dropDuplicates(["_cp", "_cg"])), ["_cp", "_cg"], "left")
+            .join(broadcast_if_small(c.dropDuplicates(["_cp", "_cg"])), ["_cp", "_cg"], "left")
             .withColumn("tonnes", F.col("value") * F.col("to_tonnes"))
             .drop("_cp", "_cg"))
