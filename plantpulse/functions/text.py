@@ -34,3 +34,18 @@ def spelling(name: str) -> Column:
 def is_word(col: str | Column, word: str) -> Column:
     """``col`` equals ``word`` ignoring case and trailing spaces (NULL never does)."""
     return norm(col) == F.lit(word.lower())
+
+
+def spelled_groups(df, keys: list[str], spelled: list[str], partial: dict, final: dict):
+    """Aggregate per normalised ``keys`` and show the smallest raw spelling of
+    each ``spelled`` column.
+
+    ``partial`` aggregates run per keys and raw spellings with a hash
+    aggregate (combined map-side; strings are only grouping keys there);
+    ``final`` aggregates combine them per keys, next to the ``min`` over the
+    spellings, which is sort-based but now sees only the spelling variants.
+    Use mergeable aggregates: counts and sums add up, minima and maxima nest.
+    """
+    first = df.groupBy(*keys, *spelled).agg(*[c.alias(n) for n, c in partial.items()])
+    return first.groupBy(*keys).agg(*[spelling(c) for c in spelled],
+                                    *[c.alias(n) for n, c in final.items()])

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import alarm_label, epoch_minutes, epoch_seconds, floor_div
-from ..functions.text import norm, spelling
+from ..functions.text import norm, spelled_groups, spelling
 from .sequences import bucket_seconds_for, neighbours
 
 # One tag on one day is cut into buckets of this many seconds before ordering.
@@ -57,12 +57,8 @@ def reading_gaps(monitored: DataFrame, state: str = "status", by_series: bool =
 
 
 def _spelled_sum(rows, keys: list[str], spelled: list[str], value: str, out: str):
-    """Sum ``value`` per ``keys`` and show the smallest raw spelling of each
-    ``spelled`` column.  Rows are first summed per keys and raw spellings with
-    a hash aggregate (combined map-side), so the minimum over strings, which
-    needs a sort-based aggregate, only runs on the few spelling variants."""
-    first = rows.groupBy(*keys, *spelled).agg(F.sum(value).alias("_part"))
-    return first.groupBy(*keys).agg(*[spelling(c) for c in spelled], F.sum("_part").alias(out))
+    """Sum ``value`` per ``keys``, showing the smallest raw spellings."""
+    return spelled_groups(rows, keys, spelled, {"_part": F.sum(value)}, {out: F.sum("_part")})
 
 
 def time_in_state(monitored: DataFrame, state: str = "status", by_series: bool = False,

@@ -95,9 +95,7 @@ def asof_monitored(readings: DataFrame, history: DataFrame) -> DataFrame:
 def asof_exceedance_counts(readings: DataFrame, history: DataFrame) -> DataFrame:
     """Daily readings and exceedances per plant and tag using the master
     version valid when each reading was taken."""
+    from .stats import exceedance_totals
     d = asof_monitored(readings, history).withColumns(
         {"day": F.to_date("ts"), "_kp": norm("plant"), "_kg": norm("tag")})
-    return (d.groupBy("day", "_kp", "_kg")
-            .agg(spelling("plant"), spelling("tag"), F.count(F.lit(1)).alias("readings"),
-                 F.count_if(exceeds("value", "alert_limit")).alias("exceedances"))
-            .select("day", "plant", "tag", "readings", "exceedances"))
+    return exceedance_totals(d)
