@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import alarm_label, epoch_minutes, epoch_seconds, floor_div
-from ..functions.text import norm, spelled_groups, spelling
+from ..functions.text import norm, spelled_groups
 from .sequences import bucket_seconds_for, neighbours
 
 # One tag on one day is cut into buckets of this many seconds before ordering.

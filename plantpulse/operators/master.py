@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.expressions import exceeds, is_monitored_subtype, nan_to_null
-from ..functions.text import norm, spelling
+from ..functions.expressions import is_monitored_subtype, nan_to_null
+from ..functions.text import norm
 from .enrich import broadcast_if_small
 
 MASTER_COLS = ["type", "tag", "sub_type", "alert_limit", "unit", "description"]

@@ -26,7 +26,10 @@ from ..session import configure, new_run_dir
 from ..sources.csv import read_csv_snapshot, write_csv_snapshot
 from ..sources.files import read_table
 from . import daily
-from .ingest import IngestStore, run_ingest_cycle, store_readings
+from .ingest import (IngestStore, append_batch, run_ingest_cycle, store_export, store_master,
+                     store_waste)
+from .maintenance import delete_emission_day as delete_day
+from .maintenance import landed_readings_table
 from .runlog import store_run_log
 from .tables import PartitionedTable
 
@@ -415,7 +418,6 @@ def ingest_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_waste_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every landed waste batch to an empty waste table; returns it."""
     (waste,) = _tables(spark, data_dir, "waste")
-    from .ingest import store_waste
     store = IngestStore(spark, new_run_dir(spark, "waste"))
     store_waste(store, waste)
     return store.stored_waste()
@@ -424,7 +426,6 @@ def replace_waste_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the landed master changes to the master; returns the stored master."""
     master, updates = _tables(spark, data_dir, "tag_master", "master_updates")
-    from .ingest import store_master
     store = IngestStore(spark, new_run_dir(spark, "master"))
     store_master(store, master, updates)
     return store.master.read()
@@ -442,7 +443,6 @@ def replace_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every batch's emission and waste rows under its run date."""
     readings, waste = _tables(spark, data_dir, "readings", "waste")
-    from .ingest import store_export
     store = IngestStore(spark, new_run_dir(spark, "export"))
     store_export(store, readings, waste)
     return store.export.read().select(*shape.EXPORT_COLS)
@@ -452,11 +452,8 @@ def append_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append landed readings and waste to their tables; returns both, stacked."""
     readings, waste = _tables(spark, data_dir, "readings", "waste")
     store = IngestStore(spark, new_run_dir(spark, "append"))
-    store_readings(store, readings)
-    group = waste.agg(F.min("batch_id")).first()[0]
-    if group is not None:
-        store.waste.write_new(waste_ops.stored_waste_rows(waste).withColumns(
-            {"day": F.to_date("ts"), "batch_group": F.lit(group).cast("long")}))
+    append_batch(store, readings, "readings")
+    append_batch(store, waste, "waste")
     cols = ["ts", "plant", "type", "tag", "value", "status", "u_id", "batch_id"]
     return (store.stored_readings().select(F.lit("readings").alias("target"), *cols)
             .unionByName(store.stored_waste().select(F.lit("waste").alias("target"), *cols)))
@@ -464,7 +461,6 @@ def append_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delete_emission_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove one day's Emission readings from the stored landed readings."""
-    from .maintenance import delete_emission_day as delete_day, landed_readings_table
     (readings,) = _tables(spark, data_dir, "readings")
     table = landed_readings_table(spark, f"{new_run_dir(spark, 'landed')}/readings")
     table.write_new(readings.withColumn("day", F.to_date("ts")))

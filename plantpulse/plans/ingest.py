@@ -134,6 +134,21 @@ def store_waste(store: IngestStore, waste: DataFrame, group: int | None = None)
     table.rewrite(rows, touched)
 
 
+def append_batch(store: IngestStore, batch: DataFrame, target: str) -> None:
+    """Append landed rows as routed: ``target`` ``waste`` sends them to the waste
+    table, anything else to the readings table.  Nothing is deduplicated and
+    an empty batch writes nothing."""
+    group = first_batch(batch)
+    if group is None:
+        return
+    if target == "waste":
+        rows = waste_ops.stored_waste_rows(batch).withColumns(
+            {"day": F.to_date("ts"), "batch_group": F.lit(group).cast("long")})
+        store.waste.write_new(rows)
+    else:
+        store_readings(store, batch, group)
+
+
 def store_master(store: IngestStore, initial_master: DataFrame, updates: DataFrame) -> None:
     """Upsert the landed master changes by (type, tag); the latest landing wins."""
     current = store.master.read() if store.master.exists() else initial_master

@@ -174,3 +174,19 @@ def test_csv_snapshot_round_trip(spark):
             ("Emission", "T3", None, 1e-300, "", "x" * 5000)]
     for b, w in zip(back, sorted(want, key=repr)):
         assert b[:4] == w[:4] and b[5] == w[5] and b[4] in (w[4], None)
+
+
+def test_routed_append_skips_empty_batches(spark):
+    from plantpulse.plans.tables import path_exists
+
+    from .rows import GOLDEN_READINGS, readings
+    store = ingest.IngestStore(spark, fresh())
+    ingest.append_batch(store, spark.createDataFrame([], schemas.READINGS), "emission")
+    ingest.append_batch(store, spark.createDataFrame([], schemas.WASTE), "waste")
+    assert not path_exists(spark, store.readings.path)
+    assert not path_exists(spark, store.waste.path)
+    batch = readings(spark, GOLDEN_READINGS)
+    ingest.append_batch(store, batch, "emission")
+    ingest.append_batch(store, waste_rows(spark, STORED), "waste")
+    assert store.stored_readings().count() == len(GOLDEN_READINGS)
+    assert store.stored_waste().count() == len(STORED)
