@@ -81,10 +81,16 @@ def gaps_by_day_tag(monitored: DataFrame, bucket_seconds: int | None = None) ->
     return _spelled_sum(g, ["day", "_kp", "_kg"], ["plant", "tag"], "second_diff", "gap_seconds")
 
 
-def previous_reading_any_tag(monitored: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+DAY_BUCKET_CONF = "plantpulse.sequence.dayBucketSeconds"
+
+
+def previous_reading_any_tag(monitored: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """For each monitored reading, the time of the previous monitored reading of
     any tag on the same day, ordered by time, then plant, type, tag and status
-    keys, NULLs first.  A whole day is one series, so the buckets are short."""
+    keys, NULLs first.  A whole day is one series, so the buckets are short
+    (``plantpulse.sequence.dayBucketSeconds``, default 60)."""
+    if bucket_seconds is None:
+        bucket_seconds = int(monitored.sparkSession.conf.get(DAY_BUCKET_CONF, "60"))
     d = (monitored.where(F.col("ts").isNotNull())
          .withColumns({"day": F.to_date("ts"), "_kp": norm("plant"), "_kt": norm("type"),
                        "_kg": norm("tag"), "_ks": norm("status")}))
