@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
-from ..functions.expressions import exceeds, is_real
-from ..functions.text import norm
+from ..functions.expressions import epoch_seconds, exceeds, floor_div, is_real
+from ..functions.text import norm, spelled_groups
+from ..operators.sequences import neighbours
 from ..operators import durations, enrich
 from ..plans import ingest as job
 from ..plans.tables import PartitionedTable
@@ -32,6 +33,21 @@ def report_table(spark: SparkSession, root: str, state: str = "status") -> Parti
     return PartitionedTable(spark, f"{root}/{name}", schema, ("day",))
 
 
+GROUPS = schemas._schema(
+    "day date, _kp string, _kg string, _ks string, plant string, tag string, state string, "
+    "secs bigint, epoch bigint")
+TAILS = schemas._schema(
+    "day date, _kg string, tail_ts timestamp_ntz, tail_kp string, tail_kt string, "
+    "tail_ks string, epoch bigint")
+
+
+def _applied_days(table: PartitionedTable, days, epoch_id: int) -> set:
+    """Days whose state partition was already written by this epoch (a replay)."""
+    done = (table.read().where(F.col("day").isin(days) & (F.col("epoch") >= epoch_id))
+            .select("day").distinct().collect())
+    return {r[0] for r in done}
+
+
 def start_health_stream(spark: SparkSession, readings_landing: str, master: DataFrame,
                         root: str, checkpoint: str, available_now: bool = False,
                         max_files_per_trigger: int | None = None,
@@ -39,38 +55,121 @@ def start_health_stream(spark: SparkSession, readings_landing: str, master: Data
     """Keep a daily health report under ``root/tag_health`` current (with
     ``state="alarm"``, the alarm report under ``root/tag_alarm``).
 
-    Each micro-batch appends its readings to ``root/readings`` (partitions of
-    its own batch group).  A tag's minutes on a day depend only on that tag's
-    readings of that day, so only the (day, tag) series the micro-batch
-    touches are recomputed, from all stored readings of those series, and
-    their report rows replaced in the touched days' partitions.  Late batches
-    therefore change exactly the days and tags they touch.
+    The stream keeps, per day and tag, the last reading in report order (its
+    tail) and, per report group, the summed gap seconds.  A micro-batch whose
+    readings of a (day, tag) series all come at or after the series' tail only
+    adds their gaps: the tail is put in front of them as a marker and the gaps
+    of the new readings are summed into their groups.  Series receiving
+    readings before their tail (late data) are recomputed from all stored
+    readings of that series and day.  The report partitions of the touched
+    days are then rewritten from the group sums, so work grows with the
+    micro-batch and the groups, not with the day's readings.
+
+    Every state partition records the epoch that wrote it; a replayed epoch
+    skips the days it already applied, so replays leave the same state.
     """
+    on_batch = live_report_handler(spark, master, root, state)
+    stream = stream_table(spark, readings_landing, schemas.READINGS, max_files_per_trigger)
+    return for_each_batch(stream, on_batch, checkpoint, available_now)
+
+
+def live_report_handler(spark: SparkSession, master: DataFrame, root: str, state: str = "status"):
+    """The micro-batch handler of ``start_health_stream``: ``(batch, epoch_id)``."""
     store = job.IngestStore(spark, root)
     report = report_table(spark, root, state)
+    groups_tbl = PartitionedTable(spark, f"{root}/_{state}_groups", GROUPS, ("day",))
+    tails_tbl = PartitionedTable(spark, f"{root}/_{state}_tails", TAILS, ("day",))
+    order = ["_kp", "_kt", "_ks"]
+
+    def keyed(df: DataFrame) -> DataFrame:
+        mon = enrich.monitored_readings(df.where(F.col("ts").isNotNull()), master)
+        mon = durations.with_state(mon, state)
+        return mon.withColumns({"day": F.to_date("ts"), "_kp": norm("plant"), "_kt": norm("type"),
+                                "_kg": norm("tag"), "_ks": norm(state)})
 
     def on_batch(df: DataFrame, epoch_id: int) -> None:
         group = job.first_batch(df)
         if group is None:
             return
         job.store_readings(store, df, group)
-        touched = (df.where(F.col("ts").isNotNull())
-                   .select(F.to_date("ts").alias("day"), norm("tag").alias("_kg")).distinct())
-        days = [r[0] for r in touched.select("day").distinct().collect()]
+        new = keyed(df)
+        days = sorted({r[0] for r in new.select("day").distinct().collect()}, key=str)
         if not days:
             return
-        touched = enrich.broadcast_if_small(touched)
-        stored = (store.readings.read().where(F.col("day").isin(days))
-                  .withColumn("_kg", norm("tag")).join(touched, ["day", "_kg"], "left_semi"))
-        monitored = enrich.monitored_readings(stored.select(*schemas.READINGS.fieldNames()[:6]),
-                                              master)
-        fresh = durations.time_in_state(monitored, state)
-        kept = (report.read().where(F.col("day").isin(days)).withColumn("_kg", norm("tag"))
-                .join(touched, ["day", "_kg"], "left_anti").drop("_kg"))
-        report.rewrite(kept.unionByName(fresh), report.stored_partitions(days))
-
-    stream = stream_table(spark, readings_landing, schemas.READINGS, max_files_per_trigger)
-    return for_each_batch(stream, on_batch, checkpoint, available_now)
+        tails = tails_tbl.read().where(F.col("day").isin(days)).drop("epoch")
+        series = (new.groupBy("day", "_kg")
+                  .agg(F.min(F.struct("ts", *order)).alias("_first"),
+                       F.max(F.struct("ts", *order)).alias("_last")))
+        tail = F.struct(F.col("tail_ts").alias("ts"), F.col("tail_kp").alias("_kp"),
+                        F.col("tail_kt").alias("_kt"), F.col("tail_ks").alias("_ks"))
+        series = (series.join(tails, ["day", "_kg"], "left")
+                  .withColumn("_in_order", F.col("tail_ts").isNull() | (F.col("_first") >= tail)))
+        series = enrich.broadcast_if_small(series)
+
+        todo = [d for d in days if d not in _applied_days(groups_tbl, days, epoch_id)]
+        if todo:
+            in_order = series.where("_in_order").where(F.col("day").isin(todo))
+            fresh = new.join(in_order.select("day", "_kg"), ["day", "_kg"], "left_semi")
+            markers = in_order.where(F.col("tail_ts").isNotNull()).select(
+                "day", "_kg", F.col("tail_ts").alias("ts"), F.col("tail_kp").alias("_kp"),
+                F.col("tail_kt").alias("_kt"), F.col("tail_ks").alias("_ks"))
+            cols = ["day", "_kg", "ts", "_kp", "_kt", "_ks", "plant", "tag", state]
+            both = (fresh.select(*cols, F.lit(1).alias("_m"))
+                    .unionByName(markers.select(*cols[:6], F.lit(None).cast("string").alias("plant"),
+                                                F.lit(None).cast("string").alias("tag"),
+                                                F.lit(None).cast("string").alias(state),
+                                                F.lit(0).alias("_m"))))
+            gaps = neighbours(both, ["day", "_kg"], "ts", order + ["_m"],
+                              durations.DEFAULT_GAP_BUCKET_SECONDS, prev=True, ts_only=True)
+            gaps = gaps.where(F.col("_m") == 1).withColumn(
+                "_gap", epoch_seconds("ts") - epoch_seconds(F.col("_prev.ts")))
+            added = spelled_groups(gaps, ["day", "_kp", "_kg", "_ks"], ["plant", "tag", state],
+                                   {"_p": F.sum("_gap")}, {"_add": F.sum("_p")})
+            late = series.where(~F.col("_in_order")).where(F.col("day").isin(todo))
+            stored = (store.readings.read().where(F.col("day").isin(todo))
+                      .select(*schemas.READINGS.fieldNames()[:6]))
+            redo = keyed(stored).join(late.select("day", "_kg"), ["day", "_kg"], "left_semi")
+            redone = durations.reading_gaps(redo, state)
+            redone = spelled_groups(redone, ["day", "_kp", "_kg", "_ks"], ["plant", "tag", state],
+                                    {"_p": F.sum("second_diff")}, {"secs": F.sum("_p")})
+            key = ["day", "_kp", "_kg", "_ks"]
+            old = (groups_tbl.read().where(F.col("day").isin(todo))
+                   .join(late.select("day", "_kg"), ["day", "_kg"], "left_anti"))
+            o, a = old.alias("o"), added.alias("a")
+            cond = F.struct(*[F.col(f"o.{k}") for k in key]) == F.struct(*[F.col(f"a.{k}") for k in key])
+            merged = o.join(a, cond, "full").select(
+                *[F.coalesce(F.col(f"o.{k}"), F.col(f"a.{k}")).alias(k) for k in key[:1]],
+                *[F.when(F.col("o.day").isNotNull(), F.col(f"o.{k}")).otherwise(F.col(f"a.{k}"))
+                  .alias(k) for k in key[1:]],
+                F.least(F.col("o.plant"), F.col("a.plant")).alias("plant"),
+                F.least(F.col("o.tag"), F.col("a.tag")).alias("tag"),
+                F.least(F.col("o.state"), F.col(f"a.{state}")).alias("state"),
+                F.when(F.col("o.secs").isNull() & F.col("a._add").isNull(), None)
+                .otherwise(F.coalesce(F.col("o.secs"), F.lit(0)) + F.coalesce(F.col("a._add"), F.lit(0)))
+                .cast("long").alias("secs"))
+            rows = (merged.unionByName(redone.withColumnRenamed(state, "state"))
+                    .withColumn("epoch", F.lit(epoch_id).cast("long")))
+            groups_tbl.rewrite(rows, groups_tbl.stored_partitions(todo))
+
+        tails_todo = [d for d in days if d not in _applied_days(tails_tbl, days, epoch_id)]
+        if tails_todo:
+            last = F.when(F.col("tail_ts").isNull() | (F.col("_last") > tail), F.col("_last")) \
+                .otherwise(tail)
+            moved = series.where(F.col("day").isin(tails_todo)).select(
+                "day", "_kg", last.alias("_t")).select(
+                "day", "_kg", F.col("_t.ts").alias("tail_ts"), F.col("_t._kp").alias("tail_kp"),
+                F.col("_t._kt").alias("tail_kt"), F.col("_t._ks").alias("tail_ks"))
+            kept = (tails_tbl.read().where(F.col("day").isin(tails_todo)).drop("epoch")
+                    .join(moved.select("day", "_kg"), ["day", "_kg"], "left_anti"))
+            tails_tbl.rewrite(kept.unionByName(moved).withColumn("epoch", F.lit(epoch_id).cast("long")),
+                              tails_tbl.stored_partitions(tails_todo))
+
+        current = groups_tbl.read().where(F.col("day").isin(days)).select(
+            "day", "plant", "tag", F.col("state").alias(state),
+            floor_div(F.col("secs"), 60).alias("minutes"))
+        report.rewrite(current, report.stored_partitions(days))
+
+    return on_batch
 
 
 def start_hourly_stream(spark: SparkSession, readings_landing: str, root: str, checkpoint: str,

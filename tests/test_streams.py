@@ -3,6 +3,7 @@ loses nor repeats a batch."""
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from plantpulse import schemas
@@ -70,17 +71,22 @@ def test_alarm_feed_restart_adds_nothing(spark, sf_small):
         catalog.stream_alarm_feed(spark, sf_small))
 
 
-def test_health_stream_in_many_micro_batches_equals_batch_report(spark, sf_small):
-    from plantpulse.streaming.reports import start_health_stream
+@pytest.mark.parametrize("state", ["status", "alarm"])
+def test_live_report_in_many_micro_batches_equals_batch_report(spark, sf_small, state):
+    """Micro-batches hold batches in landing order, so later ones carry both
+    in-order readings (added incrementally) and late ones (recomputed)."""
+    from plantpulse.streaming.reports import report_table, start_health_stream
     root = tempfile.mkdtemp(prefix="plantpulse-health-")
     files = _land_in_files(spark, sf_small, "readings", f"{root}/landing")
     assert files > 2
     master = read_table(spark, sf_small, "tag_master")
-    run_to_end([start_health_stream(spark, f"{root}/landing", master, f"{root}/out", f"{root}/ck",
-                                    available_now=True, max_files_per_trigger=1)])
-    got = spark.read.parquet(f"{root}/out/tag_health").select("day", "plant", "tag", "status",
-                                                              "minutes")
-    assert _sorted(got) == _sorted(catalog.tag_health_daily(spark, sf_small))
+    for _ in range(2):
+        run_to_end([start_health_stream(spark, f"{root}/landing", master, f"{root}/out",
+                                        f"{root}/ck", available_now=True, max_files_per_trigger=1,
+                                        state=state)])
+    got = report_table(spark, f"{root}/out", state).read()
+    batch = catalog.tag_health_daily if state == "status" else catalog.tag_alarm_daily
+    assert _sorted(got) == _sorted(batch(spark, sf_small))
 
 
 def test_waste_and_run_log_streams_in_many_micro_batches(spark, sf_small):
@@ -102,3 +108,18 @@ def test_waste_and_run_log_streams_in_many_micro_batches(spark, sf_small):
     assert _sorted(store.stored_waste()) == _sorted(catalog.replace_waste_month(spark, sf_small))
     log = spark.read.parquet(f"{root}/log/run_log").select(*schemas.RUN_LOG.fieldNames())
     assert _sorted(log) == _sorted(catalog.replace_run_log(spark, sf_small))
+
+
+def test_live_report_replayed_epoch_changes_nothing(spark, sf_small):
+    from plantpulse.streaming.reports import live_report_handler, report_table
+    root = tempfile.mkdtemp(prefix="plantpulse-replay-")
+    readings = read_table(spark, sf_small, "readings")
+    cut = readings.agg(F.expr("percentile(batch_id, 0.5)")).first()[0]
+    first, second = readings.where(F.col("batch_id") <= cut), readings.where(F.col("batch_id") > cut)
+    handle = live_report_handler(spark, read_table(spark, sf_small, "tag_master"), root)
+    handle(first, 0)
+    handle(second, 1)
+    once = _sorted(report_table(spark, root).read())
+    handle(second, 1)
+    assert _sorted(report_table(spark, root).read()) == once
+    assert once == _sorted(catalog.tag_health_daily(spark, sf_small))
