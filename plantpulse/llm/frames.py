@@ -59,3 +59,36 @@ WORD_BYTES = np.array([48 <= b <= 57 or 97 <= b <= 122 or b >= 128 for b in rang
 
 #: ASCII upper case to lower case; other bytes unchanged.
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
+
+#: A random value for each byte and an odd factor with its inverse modulo 2**64, for hashes of byte spans.
+_BYTE = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+FACTOR = 0x9E3779B97F4A7C15
+_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+
+def _power_tables(length: int) -> list[np.ndarray]:
+    if len(_powers[0]) < length:
+        for i, factor in enumerate((FACTOR, pow(FACTOR, -1, 1 << 64))):
+            steps = np.full(max(length, 2 * len(_powers[0])), factor, np.uint64)
+            steps[0] = 1
+            _powers[i] = np.cumprod(steps)
+    return _powers
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Spreads every bit of 64-bit values over all bits; different values stay different."""
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ (values >> np.uint64(32))
+
+
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    """Sums from which ``span_hashes`` takes the hash of any span of ``data``."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE[data] * _power_tables(len(data) + 1)[0][:len(data)], out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the byte spans from ``starts`` to ``ends``; equal bytes have equal hashes
+    wherever they stand."""
+    return mixed((sums[ends] - sums[starts]) * _power_tables(len(sums))[1][starts])

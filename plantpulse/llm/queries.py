@@ -2,12 +2,68 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from . import simhash
+from . import decontamination, language_id, mixing, quality, repeated_passages, simhash
 from .frames import read
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest document id of its near copies."""
     return simhash.near_duplicates(read(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's words that repeat ten or more consecutive words of a benchmark item."""
+    found = decontamination.contamination(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from three quarters of the labelled documents."""
+    docs = read(spark, data_dir, "documents").withColumn("held_out", _fold(F.col("doc_id"), 4) == 2)
+    net = language_id.train(docs.where("not held_out"))
+    return (docs.select("doc_id", "held_out", language_id.identify(net, F.col("text")).alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, learned from two thirds of the quality labels."""
+    docs = read(spark, data_dir, "documents")
+    ranker = quality.train(docs, read(spark, data_dir, "labels").where(_fold(F.col("doc_id"), 3) != 1))
+    return (docs.select("doc_id", (_fold(F.col("doc_id"), 3) == 1).alias("held_out"), quality.score(ranker, F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 100 bytes or more that stand earlier."""
+    docs = repeated_passages.repeated_passages(read(spark, data_dir, "documents").select("doc_id", "text"))
+    cut = docs.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
+                      repeated_passages.without(F.col("text"), F.col("repeats")).alias("cut"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("cut.kept")).alias("n_removed"),
+                      F.size("cut.spans").cast("long").alias("n_spans"), F.sha2("cut.kept", 256).alias("kept_sha256"))
+
+
+#: Target shares of the words by language and for the largest source; what is not named keeps the rest.
+LANGUAGE_SHARES = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
+SOURCE_SHARES = {"src0": 0.2}
+TOPICS = 8
+
+
+def mix_documents(docs: DataFrame) -> DataFrame:
+    """Documents with their topic, number of words, probability of being drawn and whether they are."""
+    topics = mixing.find_topics(docs, topics=TOPICS)
+    marked = docs.withColumn("found", mixing.topic_and_words(topics, F.col("text"), F.col("lang"))).select(*docs.columns, "found.topic", "found.words")
+    return mixing.mix(marked, {"source": SOURCE_SHARES, "lang": LANGUAGE_SHARES, "topic": range(TOPICS)}, "words")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's calibrated probability and whether the mix to target shares draws it."""
+    return mix_documents(read(spark, data_dir, "documents")).select("doc_id", "source", "lang", "topic", "words", "probability", "drawn")
+
+
+def _fold(doc_id: Column, folds: int) -> Column:
+    """The fold of a document, by the CRC-32 of its id as text."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0))
