@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, language_id, mixing, quality, repeated_passages, simhash
-from .frames import read
+from ..session import new_run_dir
+from . import decontamination, language_id, licenses, mixing, ngram_scores, quality, repeated_passages, simhash, warc
+from .frames import checkpointed, read
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +65,35 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_documents(read(spark, data_dir, "documents")).select("doc_id", "source", "lang", "topic", "words", "probability", "drawn")
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's license names and notices."""
+    found = licenses.scan(read(spark, data_dir, "documents"))
+    named = F.filter("spans", lambda s: s.template < len(licenses.PHRASES))
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s.label))), ",")
+    starts = F.transform(named, lambda s: s.start)
+    return found.select("doc_id", "n_words", F.size(named).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        labels(named).alias("base_labels"), labels(F.col("spans")).alias("labels"),
+                        F.coalesce(F.array_max(F.transform("spans", lambda s: s.share)), F.lit(0.0)).alias("score"))
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written as web archives and read back: size and digest of each page and the page it repeats."""
+    path = new_run_dir(spark, "warc")
+    warc.write(read(spark, data_dir, "pages"), path)
+    records = checkpointed(warc.read(spark, path).select(
+        warc.page_of(F.col("record_id")).cast("long").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"), "record_type", warc.page_of(F.col("refers_to")).cast("long").alias("refers_to")))
+    stored = records.select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("bytes"), F.col("payload_digest").alias("digest")).where("record_type = 'response'")
+    return records.join(stored, "refers_to", "left").select(
+        "page_id", F.coalesce("bytes", "payload_bytes").alias("payload_bytes"), F.coalesce("digest", "payload_digest").alias("payload_digest"), "record_type", "refers_to")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's mean log score for a word under the bigram model of the whole corpus."""
+    found = ngram_scores.score(read(spark, data_dir, "documents"))
+    return found.withColumn("mean_log_score", F.when(F.col("words") > 0, F.col("log_score") / F.col("words")))
+
+
 def _fold(doc_id: Column, folds: int) -> Column:
     """The fold of a document, by the CRC-32 of its id as text."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0))

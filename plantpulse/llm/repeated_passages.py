@@ -166,6 +166,14 @@ RUN = ("bucket int, shared binary, rest binary, rests binary, befores binary, do
        "spot array<long>, copy_row array<long>, copy_spot array<long>")
 
 
+def _packed(data: bytes) -> bytes:
+    return pa.compress(data, "zstd", asbytes=True) if data else b""
+
+
+def _unpacked(data: bytes, size: int) -> bytes:
+    return pa.decompress(data, size, "zstd", asbytes=True) if size else b""
+
+
 def _runs(length: int, buckets: int):
     """Sorted runs of the suffixes at the anchors of each batch, one for each bucket of anchors. Of anchors with
     equal bytes on both sides only the earliest is sorted: the others are repeats for certain and are dealt out evenly."""
@@ -198,7 +206,8 @@ def _runs(length: int, buckets: int):
             for n, part in enumerate(parts):
                 own, also = [keys[i] for i in part], copies[n::len(parts)]
                 doc, row, spot = zip(*(seen[k] for k in own))
-                out.append((int(bucket[part[0]]), *front_coded([k[0] for k in own]), b"".join(k[1] for k in own), doc, row, spot,
+                shared, rest, rests = front_coded([k[0] for k in own])
+                out.append((int(bucket[part[0]]), shared, rest, _packed(rests), _packed(b"".join(k[1] for k in own)), doc, row, spot,
                             [c[0] for c in also], [c[1] for c in also]))
             names = [c.split()[0] for c in RUN.split(", ")]
             kinds = [pa.int32(), *[pa.binary()] * 4, *[pa.list_(pa.int64())] * 5]
@@ -210,7 +219,7 @@ def _runs(length: int, buckets: int):
 
 def _first_of_equals(runs: list[dict], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, first and last byte of the repeated strings of a bucket of anchors."""
-    run, shared = merged([(r["shared"], r["rest"], r["rests"]) for r in runs])
+    run, shared = merged([(r["shared"], r["rest"], _unpacked(r["rests"], sum(r["rest"]))) for r in runs])
     within = np.empty(len(run), np.int64)
     by_run = np.argsort(run, kind="stable")
     starts = np.cumsum([0, *(len(r["row"]) for r in runs)])
@@ -218,7 +227,7 @@ def _first_of_equals(runs: list[dict], length: int) -> tuple[np.ndarray, np.ndar
     doc, row, spot = (np.concatenate([r[c] for r in runs])[within] for c in ("doc", "row", "spot"))
     assert starts[-1] == len(run)
     place, near, far = spot >> 16, spot >> 8 & 255, spot & 255
-    before = np.frombuffer(b"".join(r["befores"] for r in runs), np.uint8)
+    before = np.frombuffer(b"".join(_unpacked(r["befores"], sum(s & 255 for s in r["spot"])) for r in runs), np.uint8)
     reach = np.concatenate([r["spot"] for r in runs]) & 255
     end = np.cumsum(reach)[within]
     # From here on in order of appearance in the corpus, each anchor once.
@@ -268,8 +277,9 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                  .select("row", "code", "spot", "twice").sortWithinPartitions("code"))
     found = checkpointed(looked_up.mapInArrow(_repeated, "row long, spot long").groupBy("row").agg(F.collect_set("spot").alias("spots")))
     total = found.agg(F.sum(F.size("spots"))).first()[0] or 0
-    texts = keyed.select(F.col(doc_id).cast("long").alias("doc"), "row", F.col(text).cast("binary").alias("text")).join(found, "row")
-    runs = texts.select("doc", "row", "text", "spots").mapInArrow(_runs(length, max(1, -(-total // anchors_per_bucket))), RUN)
+    # Joined as it is below, so that Spark shuffles the texts once for both joins.
+    runs = keyed.join(found, "row").select(F.col(doc_id).cast("long").alias("doc"), "row", F.col(text).cast("binary").alias("text"), "spots").mapInArrow(
+        _runs(length, max(1, -(-total // anchors_per_bucket))), RUN)
     spans = runs.groupBy("bucket").applyInArrow(_spans(length), "row long, start long, end long")
     return keyed.join(spans.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("repeats")), "row", "left").drop("row")
 
