@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
-from . import decontamination, language_id, licenses, mixing, ngram_scores, quality, repeated_passages, simhash, warc
+from . import decontamination, language_id, licenses, mixing, neighbours, ngram_scores, quality, repeated_passages, simhash, warc
 from .frames import checkpointed, read
 
 
@@ -94,6 +94,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("mean_log_score", F.when(F.col("words") > 0, F.col("log_score") / F.col("words")))
 
 
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    return neighbours.nearest(read(spark, data_dir, "embeddings"), "vec_id % 20 = 0")
+
+
 def _fold(doc_id: Column, folds: int) -> Column:
     """The fold of a document, by the CRC-32 of its id as text."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0))
