@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -103,12 +103,11 @@ def _product(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array((x * y).sum(1) if len(x) else np.zeros(0))
 
 
-def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, beam: int = 200, width: int = 64, rounds: int = 8) -> DataFrame:
-    """``(query, node, score)``: up to ``beam`` nodes near each node in ``queries``. Each round expands the ``width`` best nodes not yet expanded."""
+def search(graph: DataFrame, nodes: DataFrame, codes: DataFrame, beam: int = 200, width: int = 64, rounds: int = 8) -> DataFrame:
+    """``(query, node, score)``: up to ``beam`` nodes near each ``query_code`` of ``codes``, from the node ``query`` on. Each round expands the ``width`` best nodes not yet expanded."""
     both = graph.select("node", "near").unionByName(graph.select(F.col("near").alias("node"), F.col("node").alias("near"))).distinct()
     both = checkpointed(both)
-    codes = queries.join(nodes, "node").select(F.col("node").alias("query"), F.col("code").alias("query_code"))
-    state = queries.select(F.col("node").alias("query"), "node", F.lit(np.inf).cast("float").alias("score"), F.lit(False).alias("expanded"))
+    state = codes.select("query", F.col("query").alias("node"), F.lit(np.inf).cast("float").alias("score"), F.lit(False).alias("expanded"))
     for _ in range(rounds):
         turn = F.row_number().over(Window.partitionBy("query", "expanded").orderBy(F.desc("score"), "node"))
         state = state.withColumn("now", ~F.col("expanded") & (turn <= width))
@@ -135,15 +134,21 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, vec_id: str = "vec_i
     copies = checkpointed(known.join(known.groupBy("vector").agg(F.min("vec_id").alias("node")), "vector").select("vec_id", "node"))
     longest = known.agg(F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)))).first()[0] or 1.0
 
-    @F.arrow_udf("binary")
-    def code(column: pa.Array) -> pa.Array:
-        x = np.asarray(column.flatten()).reshape(len(column), -1) / longest
-        rest = np.sqrt(np.maximum(0, 1 - (x * x).sum(1, keepdims=True)))
-        return pa.array([row.tobytes() for row in np.concatenate([x, rest], 1).astype(np.float16)], pa.binary())
-
-    nodes = checkpointed(known.join(copies.where("vec_id = node"), "vec_id").select("node", code("vector").alias("code")))
-    asked = copies.where(F.expr(is_query)).select("node").distinct()
-    found = search(neighbour_graph(nodes), nodes, asked, **search_options)
+    def code(vector: str, rest: bool) -> Column:
+        @F.arrow_udf("binary")
+        def packed(column: pa.Array) -> pa.Array:
+            x = np.asarray(column.flatten()).reshape(len(column), -1)
+            x = x / (longest if rest else np.linalg.norm(x, axis=1, keepdims=True))
+            more = np.sqrt(np.maximum(0, 1 - (x * x).sum(1, keepdims=True))) if rest else np.zeros((len(x), 1))
+            return pa.array([row.tobytes() for row in np.concatenate([x, more], 1).astype(np.float16)], pa.binary())
+
+        return packed(vector)
+
+    first = known.join(copies.where("vec_id = node"), "vec_id")
+    nodes = checkpointed(first.select("node", code("vector", True).alias("code")))
+    asked = first.join(copies.where(F.expr(is_query)).select("node").distinct(), "node")
+    codes = checkpointed(asked.select(F.col("node").alias("query"), code("vector", False).alias("query_code")))
+    found = search(neighbour_graph(nodes), nodes, codes, **search_options)
     member = Window.partitionBy("node").orderBy("vec_id")
     members = copies.withColumn("nth", F.row_number().over(member)).where(F.col("nth") <= k + 1).select("node", F.col("vec_id").alias("candidate"))
     pairs = (copies.where(F.expr(is_query)).select(F.col("vec_id").alias("query_id"), F.col("node").alias("query")).join(found.select("query", "node"), "query")
