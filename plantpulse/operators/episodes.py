@@ -43,7 +43,8 @@ def state_runs(d: DataFrame, series: list[str], order: list[str], state: str,
         "_next_ts": F.when(F.col("_next").isNotNull() & ~same_next, F.col("_next.ts")),
     })
     w = (Window.partitionBy("_sk", "_b").orderBy("ts", *keys)
-         .rowsBetween(Window.unboundedPreceding, 0))
+         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    # Equal rows share a frame, so they stay in one run however a sort orders them.
     d = d.withColumn("_run_in", F.last(F.when(F.col("_start"), F.col("_o")), True).over(w))
     carried = (d.groupBy("_sk", "_b").agg(F.max(F.when(F.col("_start"), F.col("_o"))).alias("_ls"))
                .withColumn("_run_b", F.last("_ls", True).over(

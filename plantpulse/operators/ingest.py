@@ -26,9 +26,9 @@ def with_record_id(df: DataFrame) -> DataFrame:
     return df.withColumn("u_id", record_id())
 
 
-def stored_readings_rows(readings: DataFrame) -> DataFrame:
+def stored_readings_rows(readings: DataFrame, *extra: str) -> DataFrame:
     """Landed readings as the readings table stores them."""
-    return with_record_id(normalize_nulls(readings)).select(*READINGS_STORED)
+    return with_record_id(normalize_nulls(readings)).select(*READINGS_STORED, *extra)
 
 
 def stack_landed(readings: DataFrame, waste: DataFrame, source: bool = True) -> DataFrame:
@@ -42,14 +42,9 @@ def is_waste_frame():
     return F.coalesce(norm("type") == "waste", F.lit(False))
 
 
-def intake_split(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(emission frame, waste frame): waste when type is ``waste`` in any
-    spelling, emission otherwise, NULL type included.  Every row lands in
-    exactly one frame."""
-    return landed.where(~is_waste_frame()), landed.where(is_waste_frame())
-
-
 def label_frames(landed: DataFrame) -> DataFrame:
+    """Add ``frame``: waste when type is ``waste`` in any spelling, emission
+    otherwise, NULL type included."""
     return landed.withColumn("frame", F.when(is_waste_frame(), F.lit("waste"))
                              .otherwise(F.lit("emission")))
 
@@ -58,9 +53,9 @@ EXPORT_COLS = ["run_date", "source", "ts", "plant", "type", "tag", "value", "uni
                "u_id", "batch_id"]
 
 
-def export_rows(readings: DataFrame, waste: DataFrame) -> DataFrame:
+def export_rows(readings: DataFrame, waste: DataFrame, *extra: str) -> DataFrame:
     """Emission and waste rows of each batch as exported under its run date
     (the landing date): stacked by name, NaN as NULL, with record ids."""
     stacked = stack_landed(readings, waste)
     return (with_record_id(normalize_nulls(stacked))
-            .withColumn("run_date", F.to_date("landed_at")).select(*EXPORT_COLS))
+            .withColumn("run_date", F.to_date("landed_at")).select(*EXPORT_COLS, *extra))

@@ -36,7 +36,7 @@ def quarantined_updates(updates: DataFrame) -> DataFrame:
     distinct = updates.select("landed_at", *MASTER_COLS).distinct().withColumn("_key", master_key())
     w = Window.partitionBy("_key", "landed_at")
     return (distinct.withColumn("_n", F.count(F.lit(1)).over(w)).where(F.col("_n") > 1)
-            .drop("_n", "_key"))
+            .drop("_n", "_key").withColumn("alert_limit", nan_to_null("alert_limit")))
 
 
 def upsert_master(master: DataFrame, updates: DataFrame) -> DataFrame:

@@ -384,7 +384,8 @@ def waste_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def waste_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly waste tonnes per plant against the previous reported month."""
     (waste,) = _tables(spark, data_dir, "waste")
-    totals = waste_ops.waste_monthly_totals(waste_ops.latest_waste_figures(waste))
+    by_month = waste.withColumn("ts", F.last_day("ts").cast("timestamp_ntz"))
+    totals = waste_ops.waste_monthly_totals(waste_ops.latest_waste_figures(by_month))
     return waste_ops.waste_month_over_month(totals)
 
 

@@ -9,8 +9,9 @@ once gives the same stored tables as applying them one by one in ascending
 Spark jobs instead of thousands.
 
 Stored readings, waste and export rows are partitioned by day (run date for
-the export) and by ``batch_group``, the first batch id of the group that wrote
-them.  Every write replaces its group's partitions, so re-running a group after
+the export) and by ``batch_group``: the first batch id of the group that wrote
+them or, in streams, a number for the landed file, so that a batch whose files
+fall into two micro-batches keeps all its rows.  Every write replaces its group's partitions, so re-running a group after
 a stop replaces its rows instead of adding them; a progress table records the
 last batch of each completed group, and the next run starts after it.
 """
@@ -18,6 +19,7 @@ last batch of each completed group, and the next run starts after it.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +70,12 @@ class IngestStore:
     def master(self) -> PlainTable:
         return PlainTable(self.spark, f"{self.root}/tag_master", schemas.TAG_MASTER)
 
+    @property
+    def quarantine(self) -> PlainTable:
+        schema = schemas._schema("landed_at timestamp_ntz, type string, tag string, "
+                                 "sub_type string, alert_limit double, unit string, description string")
+        return PlainTable(self.spark, f"{self.root}/master_quarantine", schema)
+
     @property
     def export(self) -> PartitionedTable:
         schema = schemas.with_columns(schemas.EXPORT, "batch_group bigint")
@@ -99,13 +107,20 @@ def first_batch(df: DataFrame) -> int | None:
     return df.agg(F.min("batch_id")).first()[0]
 
 
+def with_group(rows: DataFrame, group: int | None) -> DataFrame:
+    """``rows`` with the ``batch_group`` they bring along, else with ``group``."""
+    if "batch_group" in rows.columns:
+        return rows
+    return rows.withColumn("batch_group", F.lit(group).cast("long"))
+
+
 def store_readings(store: IngestStore, readings: DataFrame, group: int | None = None) -> None:
     """Append the batches' readings; their (day, group) partitions are their own."""
     group = first_batch(readings) if group is None else group
     if group is None:
         return
-    rows = (shape.stored_readings_rows(readings)
-            .withColumns({"day": F.to_date("ts"), "batch_group": F.lit(group).cast("long")}))
+    rows = (shape.stored_readings_rows(with_group(readings, group), "batch_group")
+            .withColumn("day", F.to_date("ts")))
     store.readings.write_new(rows)
 
 
@@ -128,19 +143,21 @@ def store_waste(store: IngestStore, waste: DataFrame, group: int | None = None)
     stored = table.read().where(touched_where)
     touched = table.stored_partitions(days + ([None] if None in incoming_days else []))
     stored_rows = stored.select(*schemas.WASTE.fieldNames()[:-1], "batch_group")
-    incoming = waste.withColumn("batch_group", F.lit(group).cast("long"))
-    kept = waste_ops.surviving_waste(stored_rows, incoming, extra=("batch_group",))
+    incoming = with_group(waste, group)
+    kept = waste_ops.surviving_waste(stored_rows, incoming, extra=("batch_group",),
+                                     applied="batch_group")
     rows = waste_ops.stored_waste_rows(kept, "batch_group").withColumn("day", F.to_date("ts"))
     table.rewrite(rows, touched)
 
 
 def append_batch(store: IngestStore, batch: DataFrame, target: str) -> None:
     """Append landed rows as routed: ``target`` ``waste`` sends them to the waste
-    table, anything else to the readings table.  Nothing is deduplicated and
-    an empty batch writes nothing."""
-    group = first_batch(batch)
-    if group is None:
+    table, anything else to the readings table.  Nothing is deduplicated: every
+    call adds its rows, also those of a batch stored before.  An empty batch
+    writes nothing."""
+    if first_batch(batch) is None:
         return
+    group = uuid.uuid4().int >> 65
     if target == "waste":
         rows = waste_ops.stored_waste_rows(batch).withColumns(
             {"day": F.to_date("ts"), "batch_group": F.lit(group).cast("long")})
@@ -150,7 +167,10 @@ def append_batch(store: IngestStore, batch: DataFrame, target: str) -> None:
 
 
 def store_master(store: IngestStore, initial_master: DataFrame, updates: DataFrame) -> None:
-    """Upsert the landed master changes by (type, tag); the latest landing wins."""
+    """Upsert the landed master changes by (type, tag); the latest landing wins.
+    Changes that contradict each other are kept in the quarantine, each once."""
+    conflicts = master_ops.quarantined_updates(updates)
+    store.quarantine.replace(store.quarantine.read().unionByName(conflicts).distinct())
     current = store.master.read() if store.master.exists() else initial_master
     store.master.replace(master_ops.upsert_master(current, updates))
 
@@ -164,11 +184,13 @@ def store_export(store: IngestStore, readings: DataFrame | None, waste: DataFram
     """
     empty = store.spark.createDataFrame([], schemas.WASTE)
     r = readings if readings is not None else empty.drop("unit")
-    rows = shape.export_rows(r, waste if waste is not None else empty)
+    w = waste if waste is not None else empty
+    extra = ("batch_group",) if "batch_group" in r.columns + w.columns else ()
+    rows = shape.export_rows(r, w, *extra)
     group = first_batch(rows) if group is None else group
     if group is None:
         return
-    store.export.write_new(rows.withColumn("batch_group", F.lit(group).cast("long")))
+    store.export.write_new(with_group(rows, group))
 
 
 def write_snapshots(store: IngestStore, readings: DataFrame, waste: DataFrame) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from .. import schemas
@@ -21,27 +22,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
-def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a stored table (possibly partitioned) with its declared schema.
-
-    Partition columns are discovered from the folder names; the declared schema
-    fixes their types as well as the data columns'.
-    """
-    return spark.read.schema(schema).parquet(path)
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p)) and fs.getFileStatus(p).isDirectory()
 
 
 def stream_table(spark: SparkSession, path: str, schema: StructType,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, with_group: bool = False) -> DataFrame:
     """Read a landing location as a file stream with a declared schema.
 
     ``path`` is a folder that receives one Parquet file per ingest cycle, or a
     single Parquet file, which is streamed as the one file of its folder.
+    ``with_group`` adds ``batch_group``, a number for the landed file of each
+    row: what is stored under it is the same however files are grouped into
+    micro-batches.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet"):
+    if path.endswith(".parquet") and not is_folder(spark, path):
         folder, name = posixpath.split(path.rstrip("/"))
         reader = reader.option("pathGlobFilter", name)
         path = folder
-    return reader.parquet(path)
+    stream = reader.parquet(path)
+    if with_group:
+        stream = stream.select("*", F.xxhash64("_metadata.file_path").alias("batch_group"))
+    return stream

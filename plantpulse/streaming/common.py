@@ -16,9 +16,22 @@ def with_trigger(writer: DataStreamWriter, available_now: bool,
         processingTime=interval)
 
 
+def kept_for(handler):
+    """``handler`` with its micro-batch computed once for all of its actions."""
+
+    def on_batch(df: DataFrame, epoch_id: int) -> None:
+        df = df.persist()
+        try:
+            handler(df, epoch_id)
+        finally:
+            df.unpersist()
+
+    return on_batch
+
+
 def for_each_batch(stream: DataFrame, handler, checkpoint: str, available_now: bool,
                    name: str | None = None) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(kept_for(handler)).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     return with_trigger(writer, available_now).start()

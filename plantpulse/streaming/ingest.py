@@ -1,10 +1,11 @@
 """The ingest cycle as three streams over the landed readings, waste and
-master updates.  Each micro-batch holds whole landed files, hence whole
-batches; it is applied with the same writes as the batch job."""
+master updates, applied with the same writes as the batch job.  Rows are stored
+by landed file, so a batch may be split over files and micro-batches."""
 
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -30,13 +31,24 @@ def start_ingest_streams(spark: SparkSession, landing: dict[str, str], initial_m
     under ``checkpoint_root``.
     """
 
+    shared, lock = StepLog(job.INGEST_JOB, dt.date.today()), threading.Lock()
+
     def log_batch(steps: StepLog) -> None:
-        store_run_log(spark, store.run_log_path, f"{store.root}/run_log_csv", steps.frame(spark))
+        """One run of all three streams per day: each step as it last went."""
+        nonlocal shared
+        with lock:
+            if shared.run_date != steps.run_date:
+                shared = StepLog(job.INGEST_JOB, steps.run_date)
+            latest = {row[6]: row for row in shared.rows}
+            latest |= {row[6]: (shared.run_id, *row[1:]) for row in steps.rows}
+            shared.rows = list(latest.values())
+            store_run_log(spark, store.run_log_path, f"{store.root}/run_log_csv", shared.frame(spark))
 
     def on_readings(df: DataFrame, epoch_id: int) -> None:
         steps = StepLog(job.INGEST_JOB, dt.date.today())
         try:
-            group = job.first_batch(df)
+            with steps.step("read_landed"):
+                group = job.first_batch(df)
             if group is None:
                 return
             with steps.step("append_readings"):
@@ -52,7 +64,8 @@ def start_ingest_streams(spark: SparkSession, landing: dict[str, str], initial_m
     def on_waste(df: DataFrame, epoch_id: int) -> None:
         steps = StepLog(job.INGEST_JOB, dt.date.today())
         try:
-            group = job.first_batch(df)
+            with steps.step("read_landed"):
+                group = job.first_batch(df)
             if group is None:
                 return
             with steps.step("replace_waste_month"):
@@ -83,6 +96,7 @@ def start_ingest_streams(spark: SparkSession, landing: dict[str, str], initial_m
                 "master_updates": (schemas.MASTER_UPDATES, on_updates)}
     queries = []
     for name, (schema, handler) in handlers.items():
-        stream = stream_table(spark, landing[name], schema, max_files_per_trigger)
+        stream = stream_table(spark, landing[name], schema, max_files_per_trigger,
+                              with_group=name != "master_updates")
         queries.append(for_each_batch(stream, handler, f"{checkpoint_root}/{name}", available_now))
     return queries

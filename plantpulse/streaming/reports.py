@@ -15,7 +15,7 @@ from ..operators import durations, enrich
 from ..plans import ingest as job
 from ..plans.tables import PartitionedTable
 from ..sources.files import stream_table
-from .common import for_each_batch, with_trigger
+from .common import for_each_batch, kept_for, with_trigger
 
 # Rows may land up to this long after their reading time and still count.
 LATENESS = "7 days"
@@ -41,9 +41,17 @@ TAILS = schemas._schema(
     "tail_ks string, epoch bigint")
 
 
-def _applied_days(table: PartitionedTable, days, epoch_id: int) -> set:
-    """Days whose state partition was already written by this epoch (a replay)."""
-    done = (table.read().where(F.col("day").isin(days) & (F.col("epoch") >= epoch_id))
+def _write_mark(df: DataFrame, epoch_id: int) -> int:
+    """What tells a micro-batch from others: its landed files or, where they are
+    not known, its epoch.  Epochs start again with a new checkpoint, files don't."""
+    if "batch_group" not in df.columns:
+        return epoch_id
+    return df.select("batch_group").distinct().agg(F.bit_xor("batch_group")).first()[0]
+
+
+def _applied_days(table: PartitionedTable, days, mark: int) -> set:
+    """Days whose state was last written by this micro-batch (a replay)."""
+    done = (table.read().where(F.col("day").isin(days) & (F.col("epoch") == mark))
             .select("day").distinct().collect())
     return {r[0] for r in done}
 
@@ -57,7 +65,7 @@ def start_health_stream(spark: SparkSession, readings_landing: str, master: Data
 
     The stream keeps, per day and tag, the last reading in report order (its
     tail) and, per report group, the summed gap seconds.  A micro-batch whose
-    readings of a (day, tag) series all come at or after the series' tail only
+    readings of a (day, tag) series all come after the series' tail only
     adds their gaps: the tail is put in front of them as a marker and the gaps
     of the new readings are summed into their groups.  Series receiving
     readings before their tail (late data) are recomputed from all stored
@@ -65,11 +73,13 @@ def start_health_stream(spark: SparkSession, readings_landing: str, master: Data
     days are then rewritten from the group sums, so work grows with the
     micro-batch and the groups, not with the day's readings.
 
-    Every state partition records the epoch that wrote it; a replayed epoch
-    skips the days it already applied, so replays leave the same state.
+    Every state partition records the micro-batch that wrote it last, by its
+    landed files; a replay skips the days it already applied.  A new checkpoint
+    reads all files again: their readings then are late ones, and recomputed.
     """
     on_batch = live_report_handler(spark, master, root, state)
-    stream = stream_table(spark, readings_landing, schemas.READINGS, max_files_per_trigger)
+    stream = stream_table(spark, readings_landing, schemas.READINGS, max_files_per_trigger,
+                          with_group=True)
     return for_each_batch(stream, on_batch, checkpoint, available_now)
 
 
@@ -91,8 +101,9 @@ def live_report_handler(spark: SparkSession, master: DataFrame, root: str, state
         group = job.first_batch(df)
         if group is None:
             return
+        epoch_id = _write_mark(df, epoch_id)
         job.store_readings(store, df, group)
-        new = keyed(df)
+        new = keyed(df.drop("batch_group"))
         days = sorted({r[0] for r in new.select("day").distinct().collect()}, key=str)
         if not days:
             return
@@ -103,7 +114,7 @@ def live_report_handler(spark: SparkSession, master: DataFrame, root: str, state
         tail = F.struct(F.col("tail_ts").alias("ts"), F.col("tail_kp").alias("_kp"),
                         F.col("tail_kt").alias("_kt"), F.col("tail_ks").alias("_ks"))
         series = (series.join(tails, ["day", "_kg"], "left")
-                  .withColumn("_in_order", F.col("tail_ts").isNull() | (F.col("_first") >= tail)))
+                  .withColumn("_in_order", F.col("tail_ts").isNull() | (F.col("_first") > tail)))
         series = enrich.broadcast_if_small(series)
 
         todo = [d for d in days if d not in _applied_days(groups_tbl, days, epoch_id)]
@@ -206,7 +217,7 @@ def start_hourly_stream(spark: SparkSession, readings_landing: str, root: str, c
                 .join(rows.select(key.alias("_key")), "_key", "left_anti").drop("_key"))
         table.rewrite(kept.unionByName(rows.drop("_kp", "_kt", "_kg")), [(d,) for d in days])
 
-    writer = (agg.writeStream.outputMode("update").foreachBatch(on_batch)
+    writer = (agg.writeStream.outputMode("update").foreachBatch(kept_for(on_batch))
               .option("checkpointLocation", checkpoint))
     return with_trigger(writer, available_now).start()
 
