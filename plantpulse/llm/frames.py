@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import work_root
 
@@ -22,6 +23,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def small_side(df: DataFrame, rows: int = 500_000) -> DataFrame:
+    """``df``, which should be checkpointed, marked for broadcast if it has at most ``rows`` short rows. The other side of a join then
+    stays where it is; beyond that Spark shuffles both."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def pieces(texts: pa.Array, max_bytes: int = 1 << 18) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Consecutive texts as (index of the first text, UTF-8 bytes, offsets of each text's
     start and end). A piece holds about ``max_bytes``, so that numpy's temporary arrays stay in

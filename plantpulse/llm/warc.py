@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .frames import checkpointed
+from .frames import checkpointed, small_side
 
 MAGIC = "WARC/1.1\r\n"
 BLANK = "\r\n\r\n"
@@ -25,7 +25,7 @@ def write(pages: DataFrame, path: str, page_id: str = "page_id", url: str = "url
     long = data.where(F.octet_length("html") >= least_bytes).select("page_id", digest.alias("digest"))
     first = long.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("copies")).where("copies > 1")
     again = long.join(first, "digest").where("page_id != refers_to").select("page_id", "refers_to").distinct()
-    records = data.join(again, "page_id", "left").withColumn("revisit", F.col("refers_to").isNotNull())
+    records = data.join(small_side(checkpointed(again)), "page_id", "left").withColumn("revisit", F.col("refers_to").isNotNull())
     block = F.concat(F.lit(HTTP), F.when(F.col("revisit"), F.lit("")).otherwise(F.col("html")))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     name = lambda column: F.concat(F.lit("<urn:page:"), F.col(column).cast("string"), F.lit(">"))
@@ -84,7 +84,7 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     pieces = (spark.read.option("lineSep", MAGIC).text(path)
               .select(F.col("value").cast("binary").alias("data"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
                       F.monotonically_increasing_id().alias("nth")))
-    joined = checkpointed(_joined_pieces(pieces))
+    joined = small_side(checkpointed(_joined_pieces(pieces)))
     alone = pieces.join(joined, "nth", "left_anti").where(F.octet_length("data") > 0).select("data")
     parts = F.array_sort(F.collect_list(F.struct("nth", F.col("data").cast("string").alias("text"))))
     longer = (pieces.join(joined.where("record is not null"), "nth").groupBy("record")
