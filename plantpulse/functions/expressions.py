@@ -101,3 +101,10 @@ def method_from_error_loc(error_loc="error_loc") -> Column:
     list with its final two characters (``>]``) removed."""
     last = F.element_at(F.split(_c(error_loc), " ", -1), -1)
     return F.substring(last, F.lit(1), F.greatest(F.length(last) - 2, F.lit(0)))
+
+
+def from_epoch_minutes(minutes: Column) -> Column:
+    """The zone-less time that lies whole minutes after 1970-01-01 00:00."""
+    zero = F.lit(0)
+    return (F.lit("1970-01-01").cast("timestamp_ntz")
+            + F.make_dt_interval(zero, zero, minutes.cast("int")))

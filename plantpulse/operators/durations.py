@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.expressions import alarm_label, epoch_minutes, epoch_seconds, floor_div
+from ..functions.expressions import (alarm_label, epoch_minutes, epoch_seconds, floor_div,
+                                     from_epoch_minutes)
 from ..functions.text import norm, spelled_groups
 from .sequences import bucket_seconds_for, neighbours
 
@@ -75,6 +76,29 @@ def time_in_state(monitored: DataFrame, state: str = "status", by_series: bool =
                          floor_div(F.col("_secs"), 60).alias("minutes"))
 
 
+def hourly_time_in_state(monitored: DataFrame, state: str = "status",
+                         bucket_seconds: int | None = None) -> DataFrame:
+    """Seconds and minutes per hour, plant, tag and ``state``: each gap is split
+    at whole hours, so an hour gets the seconds that lie inside it.
+
+    A reading always reaches the hour of its own time, with 0 seconds if its
+    gap ends there and NULL if it has no gap.  The hours of a day add up to
+    ``time_in_state``.  Gaps end with their day, so one spans 24 hours at most.
+    """
+    g = reading_gaps(monitored, state, False, bucket_seconds)
+    end = epoch_seconds("ts")
+    start = epoch_seconds("prev_ts")
+    hours = F.sequence(floor_div(F.coalesce(start, end), 3600), floor_div(end, 3600))
+    split = g.select("*", start.alias("_from"), end.alias("_to"), F.explode(hours).alias("_hour"))
+    inside = (F.least(F.col("_to"), (F.col("_hour") + 1) * 3600)
+              - F.greatest(F.col("_from"), F.col("_hour") * 3600))
+    split = split.withColumn("_inside", F.when(F.col("_from").isNotNull(), inside))
+    totals = _spelled_sum(split, ["_hour", "_kp", "_kg", "_ks"], ["plant", "tag", state],
+                          "_inside", "seconds")
+    return totals.select(from_epoch_minutes(F.col("_hour") * 60).alias("hour_start"), "plant", "tag",
+                         state, "seconds", floor_div(F.col("seconds"), 60).alias("minutes"))
+
+
 def gaps_by_day_tag(monitored: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """Gap seconds per day, plant and tag (NULL when all gaps are NULL)."""
     g = reading_gaps(monitored, "status", False, bucket_seconds)

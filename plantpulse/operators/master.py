@@ -25,7 +25,7 @@ def master_key() -> F.Column:
 def accepted_updates(updates: DataFrame) -> DataFrame:
     """Distinct update rows, without landings of a key whose rows at one
     ``landed_at`` disagree (those go to the quarantine)."""
-    distinct = updates.select("landed_at", *MASTER_COLS).distinct().withColumn("_key", master_key())
+    distinct = updates.select("batch_id", "landed_at", *MASTER_COLS).distinct().withColumn("_key", master_key())
     w = Window.partitionBy("_key", "landed_at")
     return (distinct.withColumn("_n", F.count(F.lit(1)).over(w)).where(F.col("_n") == 1)
             .drop("_n"))
@@ -33,7 +33,7 @@ def accepted_updates(updates: DataFrame) -> DataFrame:
 
 def quarantined_updates(updates: DataFrame) -> DataFrame:
     """Update rows left out because their key landed differing rows at one instant."""
-    distinct = updates.select("landed_at", *MASTER_COLS).distinct().withColumn("_key", master_key())
+    distinct = updates.select("batch_id", "landed_at", *MASTER_COLS).distinct().withColumn("_key", master_key())
     w = Window.partitionBy("_key", "landed_at")
     return (distinct.withColumn("_n", F.count(F.lit(1)).over(w)).where(F.col("_n") > 1)
             .drop("_n", "_key").withColumn("alert_limit", nan_to_null("alert_limit")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from ..functions.expressions import epoch_micros, is_real, record_id
+from ..functions.expressions import epoch_micros, from_epoch_minutes, is_real, record_id
 from ..functions.text import norm, spelling
 from .enrich import broadcast_if_small
 
@@ -180,6 +180,32 @@ def ingest_batch_summary(readings: DataFrame, waste: DataFrame,
                  F.sum("m").alias("master_rows"), F.max("d").alias("max_delay_seconds")))
 
 
+def missed_ingest_cycles(outcomes: DataFrame, readings: DataFrame, waste: DataFrame) -> DataFrame:
+    """Unbroken stretches of 10-minute cycles without a logged ingest run, between
+    the first and the last that ran, and the rows that landed in them.
+
+    Rows are counted per cycle first; the ordered window then sees one row per
+    cycle (about 53,000 a year), however many rows landed.
+    """
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    ran = outcomes.where((F.col("job") == "ingest") & F.col("batch_id").isNotNull())
+    cycles = (ran.select("batch_id", F.lit(True).alias("ran"), zero.alias("r"), zero.alias("w"))
+              .unionByName(readings.select("batch_id", F.lit(False).alias("ran"), one.alias("r"), zero.alias("w")))
+              .unionByName(waste.select("batch_id", F.lit(False).alias("ran"), zero.alias("r"), one.alias("w")))
+              .groupBy("batch_id").agg(F.max("ran").alias("ran"), F.sum("r").alias("r"), F.sum("w").alias("w")))
+    run_id = F.when(F.col("ran"), F.col("batch_id"))
+    before = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    missed = ~F.col("ran")
+    return (cycles.withColumn("_after", F.last(run_id, ignorenulls=True).over(before))
+            .where(F.col("_after").isNotNull()).groupBy("_after")
+            .agg(F.max(run_id).alias("_until"), F.sum(F.when(missed, F.col("r")).otherwise(0)).alias("readings_rows"),
+                 F.sum(F.when(missed, F.col("w")).otherwise(0)).alias("waste_rows"))
+            .where(F.col("_until") - F.col("_after") > 1)
+            .select((F.col("_after") + 1).alias("first_batch"), (F.col("_until") - 1).alias("last_batch"),
+                    from_epoch_minutes((F.col("_after") + 1) * 10).alias("starts_at"),
+                    (F.col("_until") - F.col("_after") - 1).alias("cycles"), "readings_rows", "waste_rows"))
+
+
 def incremental_report_days(readings: DataFrame) -> DataFrame:
     """Per ingest batch, the report days its readings touch."""
     return (readings.where(F.col("ts").isNotNull())

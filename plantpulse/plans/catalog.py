@@ -18,7 +18,7 @@ from .. import schemas
 from ..functions.expressions import alarm_flag as alarm_flag_expr
 from ..functions.expressions import previous_month_end as month_end_expr
 from ..functions.expressions import record_id as record_id_expr
-from ..operators import durations, enrich, episodes, quality, report_views, runlog, stats
+from ..operators import durations, enrich, episodes, flow, grid, quality, report_views, runlog, stats
 from ..operators import ingest as shape
 from ..operators import master as master_ops
 from ..operators import waste as waste_ops
@@ -70,6 +70,17 @@ def tag_health_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return durations.time_in_state(_monitored(spark, data_dir), "status", by_series=True)
 
 
+def tag_hourly_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Health minutes per sensor and hour; gaps are split at whole hours."""
+    return durations.hourly_time_in_state(_monitored(spark, data_dir))
+
+
+def published_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Health figures that late readings changed after their publication."""
+    readings, master = _tables(spark, data_dir, "readings", "tag_master")
+    return daily.published_report_changes(readings, master)
+
+
 def tag_alarm_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alarm minutes with gaps taken within each plant's own series of a tag."""
     return durations.time_in_state(_monitored(spark, data_dir), "alarm", by_series=True)
@@ -293,6 +304,12 @@ def ingest_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.ingest_batch_summary(readings, waste, updates)
 
 
+def missed_ingest_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of ingest cycles without a logged run and what landed in them."""
+    outcomes, readings, waste = _tables(spark, data_dir, "step_outcomes", "readings", "waste")
+    return quality.missed_ingest_cycles(outcomes, readings, waste)
+
+
 def incremental_report_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ingest batch, the report days its readings touch."""
     (readings,) = _tables(spark, data_dir, "readings")
@@ -313,6 +330,18 @@ def hourly_tag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.hourly_tag_stats(readings)
 
 
+def readings_10min_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sensor series on a regular 10-minute grid, from its last hour's readings."""
+    (readings,) = _tables(spark, data_dir, "readings")
+    return grid.on_grid(readings)
+
+
+def daily_flow_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily quantity that passed each flow sensor, from its hourly rates."""
+    readings, master = _tables(spark, data_dir, "readings", "tag_master")
+    return flow.daily_flow_totals(readings, master)
+
+
 def plant_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per plant and day: readings, distinct sensors and readings not Good."""
     (readings,) = _tables(spark, data_dir, "readings")
@@ -389,6 +418,12 @@ def waste_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return waste_ops.waste_month_over_month(totals)
 
 
+def waste_tonnes_by_config(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly waste tonnes per plant by the factors of the waste configuration."""
+    waste, config = _tables(spark, data_dir, "waste", "waste_config")
+    return waste_ops.waste_tonnes_by_config(waste, config)
+
+
 def master_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each master key with its validity period."""
     master, updates = _tables(spark, data_dir, "tag_master", "master_updates")
@@ -432,6 +467,14 @@ def upsert_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.master.read()
 
 
+def quarantined_master_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the landed master changes; returns those held back as contradictory."""
+    master, updates = _tables(spark, data_dir, "tag_master", "master_updates")
+    store = IngestStore(spark, new_run_dir(spark, "quarantine"))
+    store_master(store, master, updates)
+    return store.quarantine.read()
+
+
 def replace_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the run log of all step outcomes; each job's last run of a day wins."""
     (outcomes,) = _tables(spark, data_dir, "step_outcomes")
@@ -469,12 +512,28 @@ def delete_emission_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*schemas.READINGS.fieldNames())
 
 
+def _snapshots(spark: SparkSession, tables: dict[str, DataFrame]) -> list[DataFrame]:
+    """Write each table as a headed CSV snapshot and read it back."""
+    root = new_run_dir(spark, "snapshot")
+    for name, table in tables.items():
+        write_csv_snapshot(table, f"{root}/{name}")
+    return [read_csv_snapshot(spark, f"{root}/{name}", table.schema) for name, table in tables.items()]
+
+
 def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the master as a headed CSV snapshot and read it back."""
-    (master,) = _tables(spark, data_dir, "tag_master")
-    path = f"{new_run_dir(spark, 'snapshot')}/master"
-    write_csv_snapshot(master, path)
-    return read_csv_snapshot(spark, path, schemas.TAG_MASTER)
+    """Write emission, waste and master as headed CSV snapshots; returns the master read back."""
+    names = ["readings", "waste", "tag_master"]
+    return _snapshots(spark, dict(zip(names, _tables(spark, data_dir, *names))))[-1]
+
+
+def emission_waste_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write emission and waste with their record ids as headed CSV snapshots; returns both, read back and stacked."""
+    tables = dict(zip(["readings", "waste"], _tables(spark, data_dir, "readings", "waste")))
+    readings, waste = _snapshots(spark, {n: t.withColumn("u_id", record_id_expr()) for n, t in tables.items()})
+    stacked = (readings.withColumns({"unit": F.lit(None).cast("string"), "source": F.lit("readings")})
+               .unionByName(waste.withColumn("source", F.lit("waste"))))
+    return stacked.select("source", "ts", "plant", "type", "tag", "value", "unit", "status", "u_id",
+                          "batch_id", "landed_at")
 
 
 def scan_readings(spark: SparkSession, data_dir: str) -> DataFrame:

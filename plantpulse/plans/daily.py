@@ -44,7 +44,17 @@ def upsert_by_day(table: PartitionedTable, new_rows: DataFrame, state: str) -> N
     rows without a new row stay, new keys are added.  Only the days present
     in ``new_rows`` are rewritten.  The new rows are computed once, into a
     staging folder, and their days read from its partition folders."""
-    staged, staging, present = table.stage(new_rows.select(*table.schema.fieldNames()))
+    upsert_staged(table, stage_report(table, new_rows), state)
+
+
+def stage_report(table: PartitionedTable, new_rows: DataFrame) -> tuple:
+    """Compute report rows into a staging folder of ``table``."""
+    return table.stage(new_rows.select(*table.schema.fieldNames()))
+
+
+def upsert_staged(table: PartitionedTable, computed: tuple, state: str) -> None:
+    """Upsert the rows that ``stage_report`` computed and remove their folder."""
+    staged, staging, present = computed
     days = sorted({p[0] for p in present}, key=str)
     touched = table.stored_partitions(days)
     if not touched:
@@ -98,25 +108,30 @@ def run_daily_report(spark: SparkSession, readings: DataFrame, master: DataFrame
                      last_run_date: dt.date | None = None) -> StepLog:
     """Report the day before each run date from ``first_run_date`` to
     ``last_run_date`` and upsert both reports.  The run's step outcomes are
-    stored in the run log, also when a step fails (the error is re-raised)."""
+    stored in the run log under every run date, also when a step fails (the error
+    is re-raised)."""
     last_run_date = last_run_date or first_run_date
     log = StepLog(REPORT_JOB, last_run_date)
     try:
-        with log.step("compute_health"):
+        with log.step("bind_columns"):
             monitored = monitored_days(readings, master, first_run_date - dt.timedelta(days=1),
                                        last_run_date - dt.timedelta(days=1))
-            health = durations.time_in_state(monitored, "status")
+            health = bind_to_target(durations.time_in_state(monitored, "status"),
+                                    store.health.schema.fieldNames())
+            alarm = bind_to_target(durations.time_in_state(monitored, "alarm"),
+                                   store.alarm.schema.fieldNames())
+        with log.step("compute_health"):
+            health = stage_report(store.health, health)
         with log.step("compute_alarm"):
-            alarm = durations.time_in_state(monitored, "alarm")
-        with log.step("bind_columns"):
-            health = bind_to_target(health, store.health.schema.fieldNames())
-            alarm = bind_to_target(alarm, store.alarm.schema.fieldNames())
+            alarm = stage_report(store.alarm, alarm)
         with log.step("upsert_tag_health"):
-            upsert_by_day(store.health, health, store.health.schema.fieldNames()[3])
+            upsert_staged(store.health, health, store.health.schema.fieldNames()[3])
         with log.step("upsert_tag_alarm"):
-            upsert_by_day(store.alarm, alarm, store.alarm.schema.fieldNames()[3])
+            upsert_staged(store.alarm, alarm, store.alarm.schema.fieldNames()[3])
     finally:
-        store_run_log(spark, store.run_log_path, None, log.frame(spark))
+        dates = [first_run_date + dt.timedelta(days=n)
+                 for n in range((last_run_date - first_run_date).days + 1)]
+        store_run_log(spark, store.run_log_path, None, log.frame(spark, dates))
     return log
 
 
@@ -127,6 +142,21 @@ def report_time_of(ts: str = "ts") -> F.Column:
                                 F.lit(REPORT_TIME.hour), F.lit(REPORT_TIME.minute), F.lit(0))
 
 
+def published_report_changes(readings: DataFrame, master: DataFrame) -> DataFrame:
+    """Health figures that late readings added or changed after the day's report
+    was published, with the published and the final minutes."""
+    def report(rows: DataFrame) -> DataFrame:
+        health = durations.time_in_state(enrich.monitored_readings(rows, master), "status")
+        return health.withColumn("_key", report_key("status"))
+
+    published = report(readings.where(F.col("landed_at") <= report_time_of("ts"))).select(
+        "_key", F.lit(True).alias("was_published"), F.col("minutes").alias("published_minutes"))
+    return (report(readings).join(published, "_key", "left")
+            .where(F.col("was_published").isNull() | ~F.col("minutes").eqNullSafe(F.col("published_minutes")))
+            .select("day", "plant", "tag", "status", F.coalesce("was_published", F.lit(False)).alias("was_published"),
+                    "published_minutes", F.col("minutes").alias("final_minutes")))
+
+
 def late_monitored(readings: DataFrame, master: DataFrame) -> DataFrame:
     """Monitored readings that landed after the 06:30 report of their day."""
     monitored = enrich.monitored_readings(readings.where(F.col("ts").isNotNull()), master,

@@ -72,9 +72,7 @@ class IngestStore:
 
     @property
     def quarantine(self) -> PlainTable:
-        schema = schemas._schema("landed_at timestamp_ntz, type string, tag string, "
-                                 "sub_type string, alert_limit double, unit string, description string")
-        return PlainTable(self.spark, f"{self.root}/master_quarantine", schema)
+        return PlainTable(self.spark, f"{self.root}/master_quarantine", schemas.MASTER_UPDATES)
 
     @property
     def export(self) -> PartitionedTable:

@@ -43,8 +43,10 @@ class StepLog:
             raise
         self.record(name, plant)
 
-    def frame(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(self.rows, schemas.STEP_OUTCOMES)
+    def frame(self, spark: SparkSession, run_dates: list[dt.date] | None = None) -> DataFrame:
+        """The outcomes as rows; a run over several dates has them under each."""
+        rows = [(*r[:2], d, *r[3:]) for d in run_dates or [self.run_date] for r in self.rows]
+        return spark.createDataFrame(rows, schemas.STEP_OUTCOMES)
 
 
 # Streams of one application run their micro-batch handlers on separate

@@ -48,6 +48,10 @@ def with_columns(schema: StructType, columns: str) -> StructType:
     return StructType(list(schema.fields) + list(_schema(columns).fields))
 
 
+# Waste configuration: per plant and waste stream, the unit its figures come
+# in and the factor that converts them to tonnes.
+WASTE_CONFIG = _schema("plant string, tag string, unit string, to_tonnes double")
+
 LANDED = {
     "readings": READINGS,
     "waste": WASTE,
@@ -55,6 +59,7 @@ LANDED = {
     "master_updates": MASTER_UPDATES,
     "plants": PLANTS,
     "step_outcomes": STEP_OUTCOMES,
+    "waste_config": WASTE_CONFIG,
 }
 
 # Stored tables written by the jobs.
@@ -70,10 +75,6 @@ EXPORT = _schema(
     "run_date date, source string, ts timestamp_ntz, plant string, type string, tag string, "
     "value double, unit string, status string, u_id string, batch_id bigint")
 
-# Waste configuration: per plant and waste stream, the unit its figures come
-# in and the factor that converts them to tonnes.
-WASTE_CONFIG = _schema("plant string, tag string, unit string, to_tonnes double")
-
 # Stored tables of the ingest cycle carry the group of batches that wrote
 # each row; it names the partition a replay of that group rewrites.
 INGEST_PROGRESS = _schema("batch_group bigint, last_batch bigint, applied_at timestamp_ntz")

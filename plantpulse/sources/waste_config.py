@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.expressions import is_real
-from ..functions.text import norm
-from ..operators.enrich import broadcast_if_small
 from .csv import read_csv_snapshot
 
 
@@ -27,13 +25,3 @@ def load_waste_config(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
                     F.lit("bad_factor")))
     d = raw.withColumn("reason", reason)
     return d.where(F.col("reason").isNull()).drop("reason"), d.where(F.col("reason").isNotNull())
-
-
-def tonnes_with_config(latest_figures: DataFrame, config: DataFrame) -> DataFrame:
-    """Latest waste figures converted to tonnes with the configured factor
-    of their plant and stream (NULL when the stream is not configured)."""
-    c = config.select(norm("plant").alias("_cp"), norm("tag").alias("_cg"), "to_tonnes")
-    return (latest_figures.withColumns({"_cp": norm("plant"), "_cg": norm("tag")})
-            .join(broadcast_if_small(c.dropDuplicates(["_cp", "_cg"])), ["_cp", "_cg"], "left")
-            .withColumn("tonnes", F.col("value") * F.col("to_tonnes"))
-            .drop("_cp", "_cg"))
