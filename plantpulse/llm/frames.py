@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_root
@@ -29,6 +29,12 @@ def small_side(df: DataFrame, rows: int = 500_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
+def computed_once(function: Callable[..., Column]) -> Callable[..., Column]:
+    """A Python function of columns that Spark does not run a second time for a filter on its result: it copies only
+    deterministic expressions into filters."""
+    return function.asNondeterministic()
+
+
 def pieces(texts: pa.Array, max_bytes: int = 1 << 18) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Consecutive texts as (index of the first text, UTF-8 bytes, offsets of each text's
     start and end). A piece holds about ``max_bytes``, so that numpy's temporary arrays stay in

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .frames import LOWER, pieces
+from .frames import LOWER, computed_once, pieces
 
 #: Given to texts without any letter.
 UNDETERMINED = "und"
@@ -151,6 +151,7 @@ def identify(net: ByteNet, text: Column) -> Column:
     """A struct of ``lang``, one of the learned languages, and ``score``, its probability. A text
     that is null or has no letter is "und" with score 0, as is every text if no language was learned; a net of one language gives that with score 1."""
 
+    @computed_once
     @F.arrow_udf("struct<lang string, score double>")
     def predicted(texts: pa.Array) -> pa.Array:
         best, score = _scores(net, texts)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .frames import LOWER, WORD_BYTES, pieces, prefix_sums, span_hashes, words_of
+from .frames import LOWER, WORD_BYTES, computed_once, pieces, prefix_sums, span_hashes, words_of
 
 #: Buckets into which words are hashed for finding topics.
 VOCABULARY = 512
@@ -75,6 +75,7 @@ def find_topics(docs: DataFrame, text: str = "text", lang: str = "lang", topics:
 def topic_and_words(topics: Topics, text: Column, lang: Column) -> Column:
     """A struct of ``topic``, the number of the nearest centre, and ``words``, the number of words. Null counts as empty."""
 
+    @computed_once
     @F.arrow_udf("struct<topic int, words long>")
     def found(texts: pa.Array, langs: pa.Array) -> pa.Array:
         topic, words = np.zeros(len(texts), np.int32), np.zeros(len(texts), np.int64)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .frames import FACTOR, checkpointed, mixed, pieces, prefix_sums, span_hashes
+from .frames import FACTOR, checkpointed, computed_once, mixed, pieces, prefix_sums, span_hashes
 
 GRAM = 24
 _PLACE = np.uint64(0xFFFFFFFF)
@@ -288,6 +288,7 @@ def without(text: Column, repeats: Column, whole_characters: bool = False) -> Co
     """A struct of ``kept``, the bytes of ``text`` outside of ``repeats``, and ``spans``, the maximal spans removed.
     With ``whole_characters``, characters that are only partly covered stay, so that ``kept`` is valid UTF-8."""
 
+    @computed_once
     @F.arrow_udf("struct<kept binary, spans array<struct<start long, end long>>>")
     def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
         out = []
