@@ -69,11 +69,17 @@ def time_in_state(monitored: DataFrame, state: str = "status", by_series: bool =
     Output: ``day, plant, tag, <state>, minutes``; text keys show the smallest
     raw spelling of their group.
     """
-    g = reading_gaps(monitored, state, by_series, bucket_seconds)
-    totals = _spelled_sum(g, ["day", "_kp", "_kg", "_ks"], ["plant", "tag", state],
-                          "second_diff", "_secs")
+    totals = seconds_in_state(monitored, state, by_series, bucket_seconds)
     return totals.select("day", "plant", "tag", state,
-                         floor_div(F.col("_secs"), 60).alias("minutes"))
+                         floor_div(F.col("seconds"), 60).alias("minutes"))
+
+
+def seconds_in_state(monitored: DataFrame, state: str = "status", by_series: bool = False,
+                     bucket_seconds: int | None = None) -> DataFrame:
+    """``time_in_state`` in whole seconds, with the key columns used for grouping."""
+    g = reading_gaps(monitored, state, by_series, bucket_seconds)
+    return _spelled_sum(g, ["day", "_kp", "_kg", "_ks"], ["plant", "tag", state],
+                        "second_diff", "seconds")
 
 
 def hourly_time_in_state(monitored: DataFrame, state: str = "status",
@@ -99,12 +105,6 @@ def hourly_time_in_state(monitored: DataFrame, state: str = "status",
                          state, "seconds", floor_div(F.col("seconds"), 60).alias("minutes"))
 
 
-def gaps_by_day_tag(monitored: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
-    """Gap seconds per day, plant and tag (NULL when all gaps are NULL)."""
-    g = reading_gaps(monitored, "status", False, bucket_seconds)
-    return _spelled_sum(g, ["day", "_kp", "_kg"], ["plant", "tag"], "second_diff", "gap_seconds")
-
-
 DAY_BUCKET_CONF = "plantpulse.sequence.dayBucketSeconds"
 
 

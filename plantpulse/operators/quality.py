@@ -57,16 +57,20 @@ def _with_series_keys(df: DataFrame, names=SERIES) -> DataFrame:
 
 def resent_reading_conflicts(readings: DataFrame) -> DataFrame:
     """Readings sent more than once for one sensor and instant, and how much
-    the copies disagree."""
-    d = _with_series_keys(readings.where(F.col("ts").isNotNull()))
-    return (d.groupBy("ts", "_kplant", "_ktype", "_ktag")
+    the copies disagree.
+
+    Distinct counts multiply the rows they shuffle, so keys that occur once,
+    nearly all of them, are left out first."""
+    d = (_with_series_keys(readings.where(F.col("ts").isNotNull()))
+         .withColumn("_key", F.struct("ts", "_kplant", "_ktype", "_ktag")))
+    resent = d.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    return (d.join(resent, "_key", "left_semi").groupBy("ts", "_kplant", "_ktype", "_ktag")
             .agg(spelling("plant"), spelling("type"), spelling("tag"),
                  F.count(F.lit(1)).alias("copies"),
                  F.count_distinct("batch_id").alias("batches"),
                  F.count_distinct("value").alias("distinct_values"),
                  F.count_distinct(norm("status")).alias("distinct_statuses"),
                  F.min("batch_id").alias("first_batch"), F.max("batch_id").alias("last_batch"))
-            .where(F.col("copies") >= 2)
             .select("ts", "plant", "type", "tag", "copies", "batches", "distinct_values",
                     "distinct_statuses", "first_batch", "last_batch"))
 

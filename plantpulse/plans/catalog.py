@@ -101,10 +101,8 @@ def previous_reading_any_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, plant and tag: gap seconds against the minutes of both reports."""
     monitored = _monitored(spark, data_dir)
-    gaps = durations.gaps_by_day_tag(monitored)
-    health = durations.time_in_state(monitored, "status")
-    alarm = durations.time_in_state(monitored, "alarm")
-    return report_views.report_totals_check(gaps, health, alarm)
+    return report_views.report_totals_check(durations.seconds_in_state(monitored, "status"),
+                                            durations.seconds_in_state(monitored, "alarm"))
 
 
 def tag_status_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +125,18 @@ def plant_monthly_alarm_minutes(spark: SparkSession, data_dir: str) -> DataFrame
     return report_views.plant_monthly_alarm_minutes(tag_alarm_daily(spark, data_dir))
 
 
+def monthly_plant_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plant and month: reported, good and alarm minutes and waste tonnes,
+    with a row also for plants that sent nothing."""
+    readings, waste, plants = _tables(spark, data_dir, "readings", "waste", "plants")
+    month = F.trunc("ts", "month").alias("month")
+    months = readings.select(month).union(waste.select(month)).where("month is not null").distinct()
+    totals = waste_ops.waste_monthly_totals(waste_ops.latest_figures_of_month(waste))
+    return report_views.monthly_plant_report(
+        plants, sorted(r.month for r in months.collect()), tag_health_daily(spark, data_dir),
+        tag_alarm_daily(spark, data_dir), totals)
+
+
 def exceedance_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, plant and monitored sensor: readings above the alarm limit."""
     return stats.exceedance_counts(_monitored(spark, data_dir))

@@ -1,10 +1,10 @@
 """Hourly minutes, the time grid, flow totals, missed cycles, configured waste factors,
-changes after publication, quarantined master changes and snapshots.  All rows are invented."""
+changes after publication, monthly plant reports, quarantined master changes and snapshots.  All rows are invented."""
 
 import datetime as dt
 
 from plantpulse import schemas
-from plantpulse.operators import durations, enrich, flow, grid, quality, waste
+from plantpulse.operators import durations, enrich, flow, grid, quality, report_views, waste
 from plantpulse.plans import catalog, daily
 from plantpulse.plans.ingest import IngestStore, store_master
 from plantpulse.plans.tables import PartitionedTable
@@ -68,6 +68,25 @@ def test_contradicting_factors_count_as_none(spark):
     assert tuple(row) == (dt.date(2024, 1, 1), "P0", 3, 1, 11.0)
 
 
+def test_monthly_report_has_every_plant_and_month(spark):
+    m = master(spark, [("SO2", "Stack", 5.0)])
+    r = enrich.monitored_readings(readings(spark, [
+        ("2024-01-15 00:00:00", "P0", "SO2", 1.0, "Good"), ("2024-01-15 00:10:00", "p0 ", "SO2", 9.0, "good "),
+        ("2024-01-15 00:15:00", "P0", "SO2", 1.0, "Bad"), ("2024-01-15 00:20:00", "UNKNOWN", "SO2", 1.0, "Good")]), m)
+    figure = lambda at, value, unit, landed: (ts(at), "P0", "waste", "ASH", value, unit, "Good", 1, ts(landed))
+    w = spark.createDataFrame([figure("2024-01-31 23:59:59", 9.0, "t", "2024-02-01"), figure("2024-01-31", 500.0, "KG", "2024-02-02"),
+                               figure("2024-02-29", 7.0, "lb", "2024-03-01")], schemas.WASTE)
+    plants = spark.createDataFrame([("P0", None, 1, None), ("P1", None, 2, None)], schemas.PLANTS)
+    months = [dt.date(2024, 1, 1), dt.date(2024, 2, 1)]
+    totals = waste.waste_monthly_totals(waste.latest_figures_of_month(w))
+    report = lambda months: report_views.monthly_plant_report(
+        plants, months, durations.time_in_state(r), durations.time_in_state(r, "alarm"), totals)
+    assert {tuple(x) for x in report(months).collect()} == {
+        (months[0], "P0", 1, 15, 10, 10, 0.5), (months[1], "P0", 1, None, None, None, None),
+        (months[0], "P1", 2, None, None, None, None), (months[1], "P1", 2, None, None, None, None)}
+    assert report([]).count() == 0
+
+
 def test_late_readings_change_the_published_report(spark):
     early = readings(spark, [("2024-01-15 00:00:00", "P0", "SO2", 1.0, "Good"), ("2024-01-15 00:10:00", "P0", "SO2", 1.0, "Good"),
                              ("2024-01-15 00:00:00", "P0", "CO", 1.0, "Good")], landed_at="2024-01-16 06:30:00")
