@@ -70,3 +70,10 @@ def test_merge_of_front_coded_runs():
         order = [next(heads[r]) for r in run]
         assert order == sorted(sum(parts, []))
         assert list(shared[1:]) == [repeated_passages.shared_prefix(a, b) for a, b in zip(order, order[1:])]
+
+
+def test_filter_on_a_cut_text_does_not_cut_it_again(spark):
+    docs = spark.createDataFrame([(1, "abc"), (2, None)], "doc_id long, text string")
+    cut = repeated_passages.repeated_passages(docs).select("doc_id", repeated_passages.without(F.col("text"), F.col("repeats")).alias("cut")).where("cut.kept != ''").select("doc_id", "cut.kept")
+    assert [(r.doc_id, bytes(r.kept)) for r in cut.collect()] == [(1, b"abc")]
+    assert cut._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
