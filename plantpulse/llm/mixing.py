@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .frames import LOWER, WORD_BYTES, computed_once, pieces, prefix_sums, span_hashes, words_of
+from .frames import LOWER, WORD_BYTES, checkpointed, computed_once, pieces, prefix_sums, span_hashes, words_of
 
 #: Buckets into which words are hashed for finding topics.
 VOCABULARY = 512
@@ -110,36 +110,63 @@ def rake(cells: np.ndarray, targets: list[np.ndarray], least: float = 0.02, most
     return factors
 
 
-def mix(docs: DataFrame, targets: Mapping[str, Mapping[object, float] | Sequence[object]], weight: str, doc_id: str = "doc_id", keep: float = 0.6, seed: int = 11) -> DataFrame:
+def at_most(shares: np.ndarray, most: float, growth: float = 4.0) -> np.ndarray:
+    """Target shares of which none but the first, that of all rare values together, is above ``most``. The others grow by one
+    factor, to ``growth`` times their share at most; what they can't take stays with those above."""
+    limit = np.full(len(shares), most)
+    limit[0] = np.inf
+    low, high = 1.0, growth
+    for _ in range(60):
+        factor = (low + high) / 2
+        low, high = (factor, high) if np.minimum(shares * factor, limit).sum() < shares.sum() else (low, factor)
+    target = np.minimum(shares * high, limit)
+    cut = np.maximum(shares - target, 0)
+    return target + max(0.0, shares.sum() - target.sum()) * cut / max(cut.sum(), 1e-300)
+
+
+def mix(docs: DataFrame, targets: Mapping[str, Mapping[object, float] | Sequence[object] | float], weight: str, doc_id: str = "doc_id",
+        keep: float = 0.6, rare: float = 0.005, seed: int = 11) -> DataFrame:
     """``docs`` with ``probability`` and ``drawn``, a boolean.
 
     ``targets`` gives, by column, target shares of the sum of ``weight`` for some of its values; all other values together,
-    null among them, keep the rest and their proportions. A plain list of values evens them out instead: their targets are in proportion to
-    the square roots of their shares. A share of about ``keep`` of the weight is drawn: a cell's probability is ``keep`` times its factor, which is
-    at most ``1 / keep``. Cells are only as many
+    null among them, keep the rest and their proportions. A number is the largest share that any value should have (see ``at_most``); values with less
+    than ``rare`` of the weight, and null, count together there. A plain list of values evens them out instead: their targets are in proportion to
+    the square roots of their shares. A cell's probability is ``keep`` times its factor. Where the largest factor would make that more than one, ``keep``
+    is lowered for all cells, so that the shares hold and less is drawn. Cells are only as many
     as the product of the numbers of targets, so their sums are small enough for the driver. Draws depend on the id and ``seed`` alone.
     Null weights count as zero. Existing columns named ``probability`` or ``drawn`` are replaced.
     """
     columns = list(targets)
     spark = docs.sparkSession
+    totals = checkpointed(docs.groupBy(*columns).agg(F.sum(F.coalesce(F.col(weight), F.lit(0))).cast("double").alias("total")))
+    everything = totals.agg(F.sum("total")).first()[0] or 0.0
+
+    def own_cells(name: str) -> list[object]:
+        if not isinstance(targets[name], float):
+            return list(targets[name])
+        sums = totals.where(F.col(name).isNotNull()).groupBy(name).agg(F.sum("total").alias("total"))
+        return sorted(row[0] for row in sums.where((F.col("total") > 0) & (F.col("total") >= rare * everything)).collect())
+
+    values = {name: own_cells(name) for name in columns}
 
     def category(name: str) -> Column:
-        values = list(targets[name])
-        return F.coalesce(F.array_position(F.array(*(F.lit(v) for v in values)), F.col(name)), F.lit(0)).cast("int") if values else F.lit(0)
+        return F.coalesce(F.array_position(F.array(*(F.lit(v) for v in values[name])), F.col(name)), F.lit(0)).cast("int") if values[name] else F.lit(0)
 
-    sums = docs.groupBy(*(category(c).alias(f"c{i}") for i, c in enumerate(columns))).agg(F.sum(F.coalesce(F.col(weight), F.lit(0))).cast("double").alias("total")).collect()
-    cells = np.zeros([len(targets[c]) + 1 for c in columns])
-    for row in sums:
-        cells[tuple(row[f"c{i}"] for i in range(len(columns)))] = row["total"] or 0
+    cells = np.zeros([len(values[c]) + 1 for c in columns])
+    for row in totals.groupBy(*(category(c).alias(f"c{i}") for i, c in enumerate(columns))).agg(F.sum("total").alias("total")).collect():
+        cells[tuple(row[f"c{i}"] for i in range(len(columns)))] = row["total"]
     shares = []
     for axis, column in enumerate(columns):
+        now = cells.sum(tuple(i for i in range(cells.ndim) if i != axis)) / max(cells.sum(), 1e-300)
         if isinstance(targets[column], Mapping):
             shares.append(np.array([max(0.0, 1 - sum(targets[column].values())), *targets[column].values()], float))
+        elif isinstance(targets[column], float):
+            shares.append(at_most(now, targets[column]))
         else:
-            root = np.sqrt(cells.sum(tuple(i for i in range(cells.ndim) if i != axis)))
-            shares.append(root / max(root.sum(), 1e-300))
-    chance = keep * rake(cells, shares, most=1 / keep)
-    table = spark.createDataFrame([(*map(int, at), float(p)) for at, p in np.ndenumerate(chance) for at in [at]],
+            shares.append(np.sqrt(now) / max(np.sqrt(now).sum(), 1e-300))
+    factors = rake(cells, shares)
+    chance = np.minimum(1, factors * min(keep, 1 / factors[cells > 0].max(initial=1)))
+    table = spark.createDataFrame([(*map(int, at), float(p)) for at, p in np.ndenumerate(chance)],
                                   ", ".join([*(f"_c{i} int" for i in range(len(columns))), "_p double"]))
     marked = docs.drop("probability", "drawn").withColumns({f"_k{i}": category(c) for i, c in enumerate(columns)})
     joined = marked.join(F.broadcast(table), [F.col(f"_k{i}") == F.col(f"_c{i}") for i in range(len(columns))])

@@ -47,9 +47,9 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.size("cut.spans").cast("long").alias("n_spans"), F.sha2("cut.kept", 256).alias("kept_sha256"))
 
 
-#: Target shares of the words by language and for the largest source; what is not named keeps the rest.
+#: Target shares of the words by language, where what is not named keeps the rest, and the largest share of any source.
 LANGUAGE_SHARES = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
-SOURCE_SHARES = {"src0": 0.2}
+LARGEST_SOURCE = 0.2
 TOPICS = 8
 
 
@@ -57,7 +57,7 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     """Documents with their topic, number of words, probability of being drawn and whether they are."""
     topics = mixing.find_topics(docs, topics=TOPICS)
     marked = docs.withColumn("found", mixing.topic_and_words(topics, F.col("text"), F.col("lang"))).select(*docs.columns, "found.topic", "found.words")
-    return mixing.mix(marked, {"source": SOURCE_SHARES, "lang": LANGUAGE_SHARES, "topic": range(TOPICS)}, "words")
+    return mixing.mix(marked, {"source": LARGEST_SOURCE, "lang": LANGUAGE_SHARES, "topic": range(TOPICS)}, "words")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

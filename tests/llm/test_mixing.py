@@ -33,6 +33,21 @@ def test_mix_reaches_the_targets(spark):
     assert mixing.mix(docs.limit(0), {"source": {"big": 0.5}}, "words").count() == 0
 
 
+def test_no_source_has_more_than_the_largest_share(spark):
+    rows = [(i, "t", ["en", "de"][i % 10 == 0], "web" if i % 2 else f"s{i // 2 % 8}" if i % 100 else None, 10, None) for i in range(40_000)]
+    mixed = mixing.mix(spark.createDataFrame(rows, SCHEMA), {"source": 0.2, "lang": {"en": 0.6, "de": 0.4}}, "words").toPandas()
+    drawn = mixed[mixed.drawn]
+    assert (drawn.source == "web").mean() == pytest.approx(0.2, abs=0.02)
+    assert (drawn.lang == "de").mean() == pytest.approx(0.4, abs=0.02)
+    assert mixed.probability.max() == pytest.approx(1) and drawn.source.isna().any()
+
+
+def test_shares_that_others_cannot_take_stay():
+    assert mixing.at_most(np.array([0.0, 1.0]), 0.2) == pytest.approx([0, 1])
+    assert mixing.at_most(np.array([0.01, 0.99]), 0.2) == pytest.approx([0.04, 0.96])
+    assert mixing.at_most(np.array([0.1, 0.5, 0.19, 0.11, 0.1]), 0.3) == pytest.approx([0.14, 0.3, 0.266, 0.154, 0.14])
+
+
 def test_topics_tell_vocabularies_apart(spark):
     rng = np.random.default_rng(2)
     vocabulary = {(lang, kind): [f"{lang}{kind}{i}" for i in range(40)] for lang in "ab" for kind in "xy"}
