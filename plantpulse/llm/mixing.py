@@ -124,13 +124,22 @@ def at_most(shares: np.ndarray, most: float, growth: float = 4.0) -> np.ndarray:
     return target + max(0.0, shares.sum() - target.sum()) * cut / max(cut.sum(), 1e-300)
 
 
+def with_others(shares: np.ndarray, named: np.ndarray) -> np.ndarray:
+    """Target shares where the last ones are ``named``. All before them keep their proportions and get what the named ones leave, but
+    never less than they have: the named ones share the remainder in proportion."""
+    others = shares[:len(shares) - len(named)]
+    rest = max(1 - named.sum(), others.sum()) if others.sum() else 0.0
+    return np.concatenate([rest * others / max(others.sum(), 1e-300), (1 - rest) * named / max(named.sum(), 1e-300)])
+
+
 def mix(docs: DataFrame, targets: Mapping[str, Mapping[object, float] | Sequence[object] | float], weight: str, doc_id: str = "doc_id",
         keep: float = 0.6, rare: float = 0.005, seed: int = 11) -> DataFrame:
     """``docs`` with ``probability`` and ``drawn``, a boolean.
 
-    ``targets`` gives, by column, target shares of the sum of ``weight`` for some of its values; all other values together,
-    null among them, keep the rest and their proportions. A number is the largest share that any value should have (see ``at_most``); values with less
-    than ``rare`` of the weight, and null, count together there. A plain list of values evens them out instead: their targets are in proportion to
+    ``targets`` gives, by column, target shares of the sum of ``weight`` for some of its values; the others, null among them, keep
+    at least the shares they have (see ``with_others``). A number is the largest share that any value should have (see ``at_most``).
+    In both cases values without a target of their own that have less than ``rare`` of the weight count together; under a number, null does so too.
+    A plain list of values evens them out instead: their targets are in proportion to
     the square roots of their shares. A cell's probability is ``keep`` times its factor. Where the largest factor would make that more than one, ``keep``
     is lowered for all cells, so that the shares hold and less is drawn. Cells are only as many
     as the product of the numbers of targets, so their sums are small enough for the driver. Draws depend on the id and ``seed`` alone.
@@ -142,15 +151,23 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[object, float] | Sequence
     everything = totals.agg(F.sum("total")).first()[0] or 0.0
 
     def own_cells(name: str) -> list[object]:
-        if not isinstance(targets[name], float):
+        if isinstance(targets[name], Sequence):
             return list(targets[name])
-        sums = totals.where(F.col(name).isNotNull()).groupBy(name).agg(F.sum("total").alias("total"))
-        return sorted(row[0] for row in sums.where((F.col("total") > 0) & (F.col("total") >= rare * everything)).collect())
+        sums = totals.groupBy(name).agg(F.sum("total").alias("total")).where((F.col("total") > 0) & (F.col("total") >= rare * everything))
+        found = {row[0] for row in sums.collect()}
+        if isinstance(targets[name], float):
+            return sorted(found - {None})
+        others = found - set(targets[name])
+        return [None] * (None in others) + sorted(others - {None}) + list(targets[name])
 
     values = {name: own_cells(name) for name in columns}
 
     def category(name: str) -> Column:
-        return F.coalesce(F.array_position(F.array(*(F.lit(v) for v in values[name])), F.col(name)), F.lit(0)).cast("int") if values[name] else F.lit(0)
+        if not values[name]:
+            return F.lit(0)
+        known = F.array(*(F.lit(v).cast(docs.schema[name].dataType) for v in values[name]))
+        null = values[name].index(None) + 1 if None in values[name] else 0
+        return F.when(F.col(name).isNull(), null).otherwise(F.array_position(known, F.col(name))).cast("int")
 
     cells = np.zeros([len(values[c]) + 1 for c in columns])
     for row in totals.groupBy(*(category(c).alias(f"c{i}") for i, c in enumerate(columns))).agg(F.sum("total").alias("total")).collect():
@@ -159,7 +176,7 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[object, float] | Sequence
     for axis, column in enumerate(columns):
         now = cells.sum(tuple(i for i in range(cells.ndim) if i != axis)) / max(cells.sum(), 1e-300)
         if isinstance(targets[column], Mapping):
-            shares.append(np.array([max(0.0, 1 - sum(targets[column].values())), *targets[column].values()], float))
+            shares.append(with_others(now, np.array(list(targets[column].values()), float)))
         elif isinstance(targets[column], float):
             shares.append(at_most(now, targets[column]))
         else:

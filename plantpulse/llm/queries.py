@@ -47,7 +47,7 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.size("cut.spans").cast("long").alias("n_spans"), F.sha2("cut.kept", 256).alias("kept_sha256"))
 
 
-#: Target shares of the words by language, where what is not named keeps the rest, and the largest share of any source.
+#: Target shares of the words by language, where others keep at least the share they have, and the largest share of any source.
 LANGUAGE_SHARES = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
 LARGEST_SOURCE = 0.2
 TOPICS = 8

@@ -42,6 +42,15 @@ def test_no_source_has_more_than_the_largest_share(spark):
     assert mixed.probability.max() == pytest.approx(1) and drawn.source.isna().any()
 
 
+def test_languages_without_a_target_keep_their_share(spark):
+    rows = [(i, "t", {0: None, 1: "it", 2: "pt", 3: "de"}.get(i % 20, "en") if i % 500 else f"x{i % 3}", "s", 10, None) for i in range(40_000)]
+    mixed = mixing.mix(spark.createDataFrame(rows, SCHEMA), {"source": 0.2, "lang": {"en": 0.8, "de": 0.1, "fr": 0.1}}, "words").toPandas()
+    drawn = mixed[mixed.drawn].lang.fillna("none").value_counts(normalize=True)
+    assert [drawn["none"], drawn["it"], drawn["pt"]] == pytest.approx([0.05] * 3, abs=0.01)
+    assert drawn["en"] / drawn["de"] == pytest.approx(8, rel=0.1) and "fr" not in drawn
+    assert drawn[drawn.index.str.startswith("x")].sum() == pytest.approx(0.002, abs=0.0015)
+
+
 def test_shares_that_others_cannot_take_stay():
     assert mixing.at_most(np.array([0.0, 1.0]), 0.2) == pytest.approx([0, 1])
     assert mixing.at_most(np.array([0.01, 0.99]), 0.2) == pytest.approx([0.04, 0.96])
