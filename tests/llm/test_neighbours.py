@@ -26,6 +26,18 @@ def test_recall_and_odd_vectors(spark):
     assert got["query_id"].nunique() == 75 and hits >= 0.95 * 750
 
 
+def test_recall_beside_a_vector_far_longer_than_the_rest(spark):
+    x = np.random.default_rng(5).normal(size=(4000, 16)).astype(np.float32)
+    x[7] *= 1000
+    docs = spark.createDataFrame([(i, [float(v) for v in row], "", "") for i, row in enumerate(x)], SCHEMA)
+    hits = 0
+    for query, found in neighbours.nearest(docs, "vec_id % 80 = 0", k=20).toPandas().groupby("query_id"):
+        score = x.astype(float) @ x[query].astype(float)
+        score[query] = -np.inf
+        hits += len(set(found["vec_id"]) & set(np.argsort(-score)[:20]))
+    assert hits >= 0.95 * 50 * 20
+
+
 def test_few_vectors(spark):
     rows = [(0, [1.0, 0.0], "", ""), (1, [1.0, 0.0], "", ""), (2, [0.5, 0.0], "", "")]
     docs = spark.createDataFrame(rows, SCHEMA)
