@@ -7,7 +7,7 @@ Topics are found here: documents are grouped by their vocabulary.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,26 +49,74 @@ class Topics:
         return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
+def _unpacked(vectors: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(vectors.to_pylist()), np.float16).reshape(-1, VOCABULARY).astype(np.float32)
+
+
+def _sums(vocabularies: DataFrame, groups: int, group_of: Callable[[np.ndarray, pa.Array], tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Sums over all rows of the vectors that ``group_of`` makes of ``(vector, lang)``, by the group it gives them. Whole multiples
+    of 2**-20 are added, so that the order of rows makes no difference."""
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((groups, VOCABULARY), np.int64)
+        for batch in batches:
+            for at in range(0, len(batch), 2048):
+                part = batch.slice(at, 2048)
+                rows, group = group_of(_unpacked(part.column(0)), part.column(1))
+                whole = np.rint(rows * float(1 << 20)).astype(np.int64)
+                for g in np.unique(group):
+                    sums[g] += whole[group == g].sum(0)
+        cell = np.flatnonzero(sums)
+        yield pa.record_batch([pa.array(cell), pa.array(sums.ravel()[cell])], ["cell", "total"])
+
+    found = np.zeros(groups * VOCABULARY)
+    for row in vocabularies.select("vector", "lang").mapInArrow(partial, "cell long, total long").groupBy("cell").agg(F.sum("total").alias("total")).collect():
+        found[row["cell"]] = row["total"] / (1 << 20)
+    return found.reshape(groups, VOCABULARY)
+
+
 def find_topics(docs: DataFrame, text: str = "text", lang: str = "lang", topics: int = 8, rows: int = 3000, rounds: int = 15) -> Topics:
-    """Topics from about ``rows`` texts chosen by a hash, by spherical k-means. Null texts are left out."""
-    share = min(1.0, rows / max(1, docs.count()))
-    sample = (docs.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).where("text is not null")
-              .where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003).limit(2 * rows))
-    chosen = sample.toPandas().sort_values(["text", "lang"])
-    langs = pa.array(chosen["lang"], pa.string())
-    x, _ = _vocabulary(pa.array(chosen["text"], pa.string()))
-    languages = sorted(set(langs.to_pylist()) - {None})
-    usual = [x[(chosen["lang"] == name).to_numpy(bool)].mean(0) for name in languages] + [x.mean(0) if len(x) else np.zeros(VOCABULARY)]
+    """Topics of all texts by spherical k-means, which ends when the centres are almost still or after ``rounds``. Null texts are left out.
+    Only the first centres come from a sample: about ``rows`` different texts chosen by a hash."""
+
+    @computed_once
+    @F.arrow_udf("binary")
+    def packed(texts: pa.Array) -> pa.Array:
+        return pa.array([row.tobytes() for at in range(0, len(texts), 512) for row in _vocabulary(texts.slice(at, 512))[0].astype(np.float16)], pa.binary())
+
+    known = checkpointed(docs.where(F.col(text).isNotNull()).select(packed(F.col(text)).alias("vector"), F.col(lang).cast("string").alias("lang"), F.xxhash64(text).alias("hash")))
+    counts = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
+    languages = sorted(set(counts) - {None})
+    number = {name: i for i, name in enumerate(languages)}
+    sums = _sums(known, len(languages) + 1, lambda x, langs: (x, np.array([number.get(name, len(number)) for name in langs.to_pylist()])))
+    usual = [sums[i] / counts[name] for i, name in enumerate(languages)] + [sums.sum(0) / max(1, sum(counts.values()))]
     found = Topics(languages, np.array(usual, np.float32), np.zeros((topics, VOCABULARY), np.float32))
-    if len(x):
+    if not counts:
+        return found
+
+    def moved(sums: np.ndarray) -> np.ndarray:
+        length = np.linalg.norm(sums, axis=1, keepdims=True)
+        return np.where(length > 0, sums / np.maximum(length, 1e-9), found.centres).astype(np.float32)
+
+    share = rows / max(1, known.agg(F.approx_count_distinct("hash")).first()[0])
+    sample = known.where(F.pmod("hash", F.lit(1_000_003)) <= share * 1_000_003).groupBy("hash").agg(F.min(F.struct("lang", "vector")).alias("one"))
+    chosen = sample.orderBy("hash").select("one.*").toArrow().combine_chunks()
+    if not len(chosen):
+        chosen = known.orderBy("hash", "lang").limit(rows).select("lang", "vector").toArrow().combine_chunks()
+    x = found.apart(_unpacked(chosen["vector"]), chosen["lang"])
+    found.centres = x[np.random.default_rng(0).integers(0, len(x), topics)]
+    for _ in range(rounds):
+        nearest = (x @ found.centres.T).argmax(1)
+        found.centres = moved(np.array([x[nearest == k].sum(0) for k in range(topics)]))
+
+    def nearest_centre(x: np.ndarray, langs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         x = found.apart(x, langs)
-        found.centres[:] = x[np.random.default_rng(0).integers(0, len(x), topics)]
-        for _ in range(rounds):
-            nearest = (x @ found.centres.T).argmax(1)
-            for k in range(topics):
-                if (nearest == k).any():
-                    found.centres[k] = x[nearest == k].mean(0)
-            found.centres /= np.maximum(np.linalg.norm(found.centres, axis=1, keepdims=True), 1e-9)
+        return x, (x @ found.centres.T).argmax(1)
+
+    for _ in range(rounds):
+        before, found.centres = found.centres, moved(_sums(known, topics, nearest_centre))
+        if (before * found.centres).sum(1).min() > 0.9999:
+            break
     return found
 
 

@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from plantpulse.llm import mixing
@@ -70,3 +71,13 @@ def test_topics_tell_vocabularies_apart(spark):
     known = found[:160].assign(topic=[f["topic"] for f in found.found[:160]])
     assert (known.groupby(["lang", "topic"]).source.nunique() == 1).all()
     assert (mixing.find_topics(docs.limit(0), topics=3).centres == 0).all()
+
+
+def test_topics_count_all_documents(spark):
+    words = {"a": "one two three", "b": "four five six", "c": "seven eight"}
+    rows = [(i, f"{words[lang]} {i}", lang, "s", 0, None) for i, lang in enumerate("a" * 300 + "b" * 99 + "c")]
+    topics = mixing.find_topics(spark.createDataFrame(rows, SCHEMA), topics=2, rows=20)
+    vectors, _ = mixing._vocabulary(pa.array([row[1] for row in rows]))
+    assert topics.languages == ["a", "b", "c"]
+    exact = [vectors[:300].mean(0), vectors[300:399].mean(0), vectors[399], vectors.mean(0)]
+    assert np.allclose(topics.usual, exact, atol=1e-3)
