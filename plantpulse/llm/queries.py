@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
-from . import decontamination, language_id, licenses, mixing, neighbours, ngram_scores, quality, repeated_passages, simhash, warc
+from . import decontamination, language_id, licenses, mixing, neighbours, ngram_scores, phrases, prefix_trie, quality, repeated_lines, repeated_passages, simhash, warc
 from .frames import checkpointed, read
 
 
@@ -94,6 +99,49 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("mean_log_score", F.when(F.col("words") > 0, F.col("log_score") / F.col("words")))
 
 
+def lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the lines that an earlier document has."""
+    docs = read(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    found = repeated_lines.repeated_lines(docs)
+    joined = docs.withColumn("version", repeated_lines.version_of(F.col("text"))).join(found, ["doc_id", "version"], "left")
+    n_lines = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1
+    return joined.select("doc_id", n_lines.cast("long").alias("n_lines"), F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
+                         F.sha2(repeated_lines.kept_lines(F.col("text"), F.col("keep")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return phrases.strongest(phrases.phrases(read(spark, data_dir, "documents")), 2000)
+
+
+def conversation_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every node of the trie of conversations, with a digest of the conversations that end at it."""
+    trie = prefix_trie.prefix_trie(turns, conversations)
+    ends = (trie.ends.select("node", F.col("conv_id").cast("long").alias("conv_id")).repartition("node").sortWithinPartitions("node", "conv_id")
+            .mapInArrow(_id_digests, "node long, ends_sha256 string"))
+    return trie.nodes.join(ends, "node", "left").drop("node").fillna(hashlib.sha256().hexdigest(), "ends_sha256")
+
+
+def _id_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 of the comma-joined ids of each node, from sorted rows; a node's ids are never held together."""
+    open_node, digest = None, None
+    for batch in batches:
+        nodes, ids = np.asarray(batch.column(0)), batch.column(1).to_pylist()
+        starts = [*np.flatnonzero(np.diff(nodes, prepend=-1)).tolist(), len(nodes)]
+        done = []
+        for start, end in zip(starts, starts[1:]):
+            text = ",".join(map(str, ids[start:end])).encode()
+            if nodes[start] == open_node:
+                digest.update(b"," + text)
+                continue
+            if digest:
+                done.append((open_node, digest.hexdigest()))
+            open_node, digest = nodes[start], hashlib.sha256(text)
+        yield pa.record_batch([pa.array([n for n, _ in done], pa.int64()), pa.array([d for _, d in done], pa.string())], ["node", "ends_sha256"])
+    if digest:
+        yield pa.record_batch([pa.array([open_node], pa.int64()), pa.array([digest.hexdigest()])], ["node", "ends_sha256"])
+
+
 def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every vector whose id is divisible by 20."""
     return neighbours.nearest(read(spark, data_dir, "embeddings"), "vec_id % 20 = 0")
