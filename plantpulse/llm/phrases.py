@@ -3,8 +3,8 @@
 Counts are kept as stripes: a run of words with a counter of the words that follow it. Stripes of the same run are merged elementwise. One stripe gives
 the counts of all longer phrases, that of the run itself as their total, and whether some longer phrase stands for nearly all of it.
 
-The texts are read once for each length. A run is only followed further if it and what would follow are frequent enough themselves. Tasks know this from a
-bitmap of hashes whose size is fixed: a clash costs a useless count, never a wrong one.
+The texts are read once for each length. While a task counts phrases of one length, it also adds up those of the next in a fixed number of counters by their hash.
+Where the counters of all tasks together stay low, no phrase can be frequent, so the next reading leaves it out. A clash of hashes costs a useless count, never a wrong one.
 """
 
 from __future__ import annotations
@@ -26,8 +26,10 @@ _ENDS_PIECE = np.array([chr(b) in ".,;:!?\n\x0b\x0c\r" for b in range(256)])
 _IN_WORD = ~_ENDS_PIECE & np.array([b not in (9, 32) for b in range(256)])
 #: Stripes are cut into this many parts by the words that follow, so that those of frequent words are spread.
 PARTS = 256
-#: Counters that a task holds before it passes them on.
-HELD = 1_000_000
+#: Entries of stripes that a task holds before it passes them on.
+HELD = 250_000
+#: Hash counters that tasks exchange in one row.
+BLOCK = 1 << 18
 
 
 class _Runs:
@@ -59,22 +61,52 @@ def _lang_hashes(langs: pa.Array) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(lang or "") for lang in langs.to_pylist()], np.uint64)
 
 
-def _known(frequent: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = hashes & np.uint64(len(frequent) * 64 - 1)
-    return (frequent[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    at = (hashes & np.uint64(len(bitmap) * 8 - 1)).astype(np.int64)
+    return (bitmap[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _stripes(length: int, frequent: Broadcast | None):
-    """Stripes of all frequent runs of ``length`` words. What follows is empty at the end of a piece and where it can't be frequent."""
+class _Entries:
+    """Counted words that follow runs, by the hash of both together; their texts are taken once."""
+
+    def __init__(self) -> None:
+        self.keys, self.counts, self.place, self.told = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), []
+
+    def add(self, keys: np.ndarray) -> np.ndarray:
+        """Counts ``keys`` and returns where each new one stands first. Their texts must be appended to ``told`` in this order."""
+        key, index, n = np.unique(keys, return_index=True, return_counts=True)
+        slot = np.searchsorted(self.keys, key)
+        old = np.zeros(len(key), bool)
+        inside = slot < len(self.keys)
+        old[inside] = self.keys[slot[inside]] == key[inside]
+        self.counts[slot[old]] += n[old]
+        new = ~old
+        self.keys, self.counts = np.insert(self.keys, slot[new], key[new]), np.insert(self.counts, slot[new], n[new])
+        self.place = np.insert(self.place, slot[new], len(self.told) + np.arange(new.sum()))
+        return index[new]
+
+    def stripes(self) -> pa.RecordBatch:
+        lang, prefix, following = zip(*(self.told[i] for i in self.place))
+        text = lambda values: pa.array(values, pa.binary()).cast(pa.string())
+        rows = pa.table({"lang": lang, "prefix": text(prefix), "part": (self.keys % np.uint64(PARTS)).astype(np.int32), "next": text(following), "n": self.counts})
+        return _lists(rows.sort_by([("lang", "ascending"), ("prefix", "ascending"), ("part", "ascending")]))
+
+
+_STRIPE = "lang string, prefix string, part int, next array<string>, n array<long>"
+
+
+def _counted(length: int, longest: int, least: int, size: int, known: Broadcast | None, likely: Broadcast | None):
+    """Stripes of runs of ``length`` words, and hash counters of the phrases that are two words longer. ``known`` and ``likely`` mark the runs and
+    the phrases one word longer that may be frequent; without them all are. What follows a run is empty at the end of a piece and where it can't be frequent."""
+    limit = min(least, np.iinfo(np.uint32).max)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, place, told = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), []
+        entries, counters = _Entries(), np.zeros(size if length + 2 <= longest else 0, np.min_scalar_type(limit))
 
-        def striped() -> pa.RecordBatch:
-            part = (keys % np.uint64(PARTS)).astype(np.int32)
-            entry = pa.table({"lang": [told[i][0] for i in place], "prefix": pa.array([told[i][1] for i in place], pa.binary()).cast(pa.string()), "part": part,
-                              "next": pa.array([told[i][2] for i in place], pa.binary()).cast(pa.string()), "n": counts})
-            return _lists(entry.sort_by([("lang", "ascending"), ("prefix", "ascending"), ("part", "ascending")]))
+        def stripes() -> pa.RecordBatch:
+            found = entries.stripes()
+            none = pa.nulls(len(found))
+            return pa.record_batch([*found.columns, none.cast(pa.int32()), none.cast(pa.binary())], [*found.schema.names, "block", "counters"])
 
         for batch in batches:
             langs = batch.column(0)
@@ -84,29 +116,51 @@ def _stripes(length: int, frequent: Broadcast | None):
                 runs = _Runs(data, offsets, seeds[first:first + len(offsets) - 1])
                 prefix, whole = runs.of(length)
                 longer, goes_on = runs.of(length + 1)
-                if length:
-                    known = whole & _known(frequent.value, prefix)
-                    goes_on &= known & _shifted(known, 1)
-                    whole = known
+                if known:
+                    whole = whole & _marked(known.value, prefix)
+                if likely:
+                    goes_on = goes_on & whole & _marked(likely.value, longer)
                 at = np.flatnonzero(whole)
-                key, index, n = np.unique(np.where(goes_on, longer, mixed(prefix + np.uint64(1)))[at], return_index=True, return_counts=True)
-                slot = np.searchsorted(keys, key)
-                old = np.zeros(len(key), bool)
-                inside = slot < len(keys)
-                old[inside] = keys[slot[inside]] == key[inside]
-                counts[slot[old]] += n[old]
-                text, new = data.tobytes(), np.flatnonzero(~old)
-                word = at[index[new]]
-                keys, counts = np.insert(keys, slot[new], key[new]), np.insert(counts, slot[new], n[new])
-                place = np.insert(place, slot[new], len(told) + np.arange(len(new)))
+                word = at[entries.add(np.where(goes_on, longer, mixed(prefix + np.uint64(1)))[at])]
+                text = data.tobytes()
                 for i, more in zip(word.tolist(), goes_on[word].tolist()):
-                    told.append((langs[first + int(runs.text[i])].as_py(), b" ".join(text[runs.start[i]:runs.end[i + length - 1]].split()) if length else b"",
-                                 text[runs.start[i + length]:runs.end[i + length]] if more else b""))
-                if len(keys) > HELD:
-                    yield striped()
-                    keys, counts, place, told = keys[:0], counts[:0], place[:0], []
-        if len(keys):
-            yield striped()
+                    entries.told.append((langs[first + int(runs.text[i])].as_py(), b" ".join(text[runs.start[i]:runs.end[i + length - 1]].split()) if length else b"",
+                                         text[runs.start[i + length]:runs.end[i + length]] if more else b""))
+                if len(counters):
+                    hashes, both = runs.of(length + 2)
+                    cell, n = np.unique(hashes[both & goes_on & _shifted(goes_on, 1)] & np.uint64(size - 1), return_counts=True)
+                    counters[cell] = np.minimum(counters[cell] + n, limit)
+                if len(entries.keys) > HELD:
+                    yield stripes()
+                    entries = _Entries()
+        if len(entries.keys):
+            yield stripes()
+        for block in range(0, len(counters), BLOCK):
+            part = counters[block:block + BLOCK]
+            if part.any():
+                yield pa.record_batch([pa.nulls(1, t) for t in (pa.string(), pa.string(), pa.int32(), pa.list_(pa.string()), pa.list_(pa.int64()))]
+                                      + [pa.array([block // BLOCK], pa.int32()), pa.array([part.tobytes()], pa.binary())],
+                                      ["lang", "prefix", "part", "next", "n", "block", "counters"])
+
+    return run
+
+
+def _bitmaps(least: int):
+    """Which counters of each block reach ``least`` over all tasks, from rows sorted by block."""
+    limit = min(least, np.iinfo(np.uint32).max)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, sums = None, None
+        told = lambda: pa.record_batch([pa.array([block], pa.int32()), pa.array([np.packbits(sums >= limit, bitorder="little").tobytes()])], ["block", "bits"])
+        for batch in batches:
+            for now, counters in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if now != block:
+                    if sums is not None:
+                        yield told()
+                    block, sums = now, 0
+                sums = sums + np.frombuffer(counters.as_buffer(), np.min_scalar_type(limit)).astype(np.int64)
+        if sums is not None:
+            yield told()
 
     return run
 
@@ -144,22 +198,7 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield kept
 
 
-def _bits(length: int, size: int):
-    """The places of phrases in a bitmap of ``size`` bits."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seeds = _lang_hashes(batch.column(0))
-            for first, data, offsets in pieces(batch.column(1)):
-                runs = _Runs(data, offsets, seeds[first:first + len(offsets) - 1])
-                starts = np.flatnonzero(np.diff(runs.text, prepend=-1))
-                at = runs.of(length)[0][starts] & np.uint64(size - 1)
-                yield pa.record_batch([pa.array((at >> np.uint64(6)).astype(np.int32)), pa.array((np.uint64(1) << (at & np.uint64(63))).view(np.int64))], ["word", "bits"])
-
-    return run
-
-
-def phrases(docs: DataFrame, text: str = "text", lang: str = "lang", longest: int = 5, least: int = 100, covered: int = 100, filter_bits: int = 25) -> DataFrame:
+def phrases(docs: DataFrame, text: str = "text", lang: str = "lang", longest: int = 5, least: int = 100, covered: int = 100, counters: int | None = None) -> DataFrame:
     """``(lang, phrase, a, l, r, n, score)`` for phrases of two to ``longest`` words that stand at least ``least`` times in a language.
 
     Texts are lower-cased in ASCII and cut into pieces at punctuation and line breaks, and those into words at spaces and tabs. ``a`` counts the
@@ -167,30 +206,33 @@ def phrases(docs: DataFrame, text: str = "text", lang: str = "lang", longest: in
     down, for the cut where this is lowest, the first of them in a tie; ``l`` and ``r`` count these parts. A phrase is left out if a longer one,
     itself frequent enough, stands at least ``covered`` percent as often. A null language is ``und``, a null text is empty.
 
-    ``filter_bits`` is the binary logarithm of the bits in which tasks mark frequent runs. It should grow with the number of frequent phrases; results don't depend on it.
+    Tasks hold ``counters`` hash counters, a power of two from 2**18: by default one for 64 characters of text, but 2**22 to 2**26. More of them save useless
+    counts in larger corpora; results don't depend on them.
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text")).where("text is not null")
-    stripe = "lang string, prefix string, part int, next array<string>, n array<long>"
-    levels, frequent, followed = [], None, []
+    if counters is None:
+        characters = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+        counters = 1 << min(26, max(22, (characters // 64).bit_length()))
+    levels, known, likely = [], None, None
     for length in range(longest):
-        merged = (texts.mapInArrow(_stripes(length, frequent), stripe).repartition("lang", "prefix", "part")
-                  .sortWithinPartitions("lang", "prefix", "part").mapInArrow(_merged, stripe))
+        counted = checkpointed(texts.mapInArrow(_counted(length, longest, least, counters, known, likely), f"{_STRIPE}, block int, counters binary"))
+        merged = (counted.where("lang is not null").select("lang", "prefix", "part", "next", "n").repartition("lang", "prefix", "part")
+                  .sortWithinPartitions("lang", "prefix", "part").mapInArrow(_merged, _STRIPE))
         often = F.filter(F.arrays_zip("next", "n"), lambda e: (e["n"] >= least) & (e["next"] != ""))
-        level = checkpointed(merged.select("lang", "prefix", F.aggregate("n", F.lit(0).cast("long"), lambda a, b: a + b).alias("total"), often.alias("often")))
-        followed.append(level)
-        found = level.select("lang", "prefix", F.explode("often").alias("e")).select(
-            "lang", F.concat_ws(" ", F.when(F.col("prefix") != "", F.col("prefix")), "e.next").alias("phrase"), F.col("e.n").alias("a"), F.lit(length + 1).alias("length"))
-        levels.append(found)
-        marks = found.select("lang", "phrase").mapInArrow(_bits(length + 1, 1 << filter_bits), "word int, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
-        bitmap = np.zeros(1 << filter_bits - 6, np.uint64)
-        bitmap[marks["word"].to_numpy()] = marks["bits"].to_numpy().view(np.uint64)
-        frequent = spark.sparkContext.broadcast(bitmap)
-    counts = reduce(DataFrame.unionByName, levels)
-    words = followed[0].groupBy("lang").agg(F.sum("total").alias("n"))
+        levels.append(merged.select("lang", "prefix", F.lit(length).alias("length"), F.aggregate("n", F.lit(0).cast("long"), lambda a, b: a + b).alias("total"), often.alias("often")))
+        bitmap = np.zeros(counters // 8, np.uint8)
+        blocks = counted.where("block is not null").select("block", "counters").repartition("block").sortWithinPartitions("block")
+        for row in blocks.mapInArrow(_bitmaps(least), "block int, bits binary").collect():
+            bitmap[row["block"] * BLOCK // 8:(row["block"] + 1) * BLOCK // 8] = np.frombuffer(row["bits"], np.uint8)
+        known, likely = likely, spark.sparkContext.broadcast(bitmap)
+    stripes = checkpointed(reduce(DataFrame.unionByName, levels).where((F.col("total") >= least) | (F.size("often") > 0) | (F.col("length") == 0)))
+    counts = stripes.select("lang", F.explode("often").alias("e"), "prefix", "length").select(
+        "lang", F.concat_ws(" ", F.when(F.col("length") > 0, F.col("prefix")), "e.next").alias("phrase"), F.col("e.n").alias("a"), (F.col("length") + 1).alias("length"))
+    words = stripes.where("length = 0").groupBy("lang").agg(F.sum("total").alias("n"))
 
     # A longer phrase around this one can't stand more often than one with just one more word, behind or before.
-    behind = reduce(DataFrame.unionByName, followed[2:], followed[1].limit(0)).select("lang", F.col("prefix").alias("phrase"), F.array_max("often.n").alias("more"))
+    behind = stripes.where("length > 1").select("lang", F.col("prefix").alias("phrase"), F.array_max("often.n").alias("more"))
     before = counts.where("length > 2").select("lang", F.expr("substring_index(phrase, ' ', 1 - length)").alias("phrase"), F.col("a").alias("more"))
     longer = behind.unionByName(before).groupBy("lang", "phrase").agg(F.max("more").alias("more"))
     candidates = (counts.where("length > 1").join(longer, ["lang", "phrase"], "left")

@@ -2,7 +2,7 @@
 
 Sums over subtrees come from an Euler tour: each node has an arc on which the tour enters it and one on which it leaves. Ranking the tour's list of
 arcs puts them in order, and then a subtree's sum is the difference of two prefix sums. To rank the list, each task first follows the stretches
-that lie within its own range of nodes; pointer jumping then links only the stretches.
+that lie within its own range of nodes; pointer jumping then links only the stretches, in a single task while they are few.
 
 A single conversation or parent may hold much of all rows, so everything that needs an order is cut into ranges, with what earlier ranges hold carried over.
 """
@@ -48,7 +48,7 @@ def _beginnings(turns: DataFrame) -> DataFrame:
     placed = rows.join(_before(rows, earlier=(F.count("*"), F.sum("earlier"))), ["conv_id", "range"], "left").select(*rows.columns, depth)
     # The place of a turn is part of its hash, so that combining hashes without order still tells orders apart.
     hashes = F.struct(F.xxhash64("depth", "content.a", "content.b").alias("a"), F.xxhash64("content.b", "depth", "content.a").alias("b"))
-    placed = checkpointed(placed.withColumn("hash", hashes))
+    placed = placed.withColumn("hash", hashes)
     before = _before(placed, xa=(F.bit_xor("hash.a"), F.bit_xor("xa")), xb=(F.bit_xor("hash.b"), F.bit_xor("xb")))
     upto = lambda c: F.bit_xor(f"hash.{c}").over(so_far).bitwiseXOR(F.coalesce(f"x{c}", F.lit(0)))
     keyed = placed.join(before, ["conv_id", "range"], "left").withColumn("key", F.struct(upto("a").alias("a"), upto("b").alias("b")))
@@ -56,6 +56,16 @@ def _beginnings(turns: DataFrame) -> DataFrame:
     return keyed.select("conv_id", "depth", "key", parent.alias("parent"), "bytes")
 
 
+def _followed(arc: np.ndarray, following: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For sorted arcs the place of the last one that can be reached among them, and the steps up to it. A next that is not among them ends a stretch."""
+    at = np.minimum(np.searchsorted(arc, following), len(arc) - 1)
+    inside = arc[at] == following
+    last, steps = np.where(inside, at, np.arange(len(arc))), np.where(inside, steps, 0)
+    while (last[last] != last).any():
+        steps, last = steps + steps[last], last[last]
+    return last, steps
+
+
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For arcs ``(arc, next, ...)`` the last arc of the stretch that lies within this task and the steps up to it."""
     rows = [batch for batch in batches if len(batch)]
@@ -63,26 +73,37 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return
     table = pa.Table.from_batches(rows).combine_chunks().sort_by("arc")
     arc, following = table["arc"].to_numpy(), table["next"].fill_null(-1).to_numpy()
-    at = np.minimum(np.searchsorted(arc, following), len(arc) - 1)
-    inside = arc[at] == following
-    last, steps = np.where(inside, at, np.arange(len(arc))), inside.astype(np.int64)
-    while (last[last] != last).any():
-        steps, last = steps + steps[last], last[last]
+    last, steps = _followed(arc, following, np.ones(len(arc), np.int64))
     yield from table.append_column("last", pa.array(arc[last])).append_column("steps", pa.array(steps)).to_batches()
 
 
-def ranked(arcs: DataFrame) -> DataFrame:
-    """The rows of a linked list ``(arc, next, ...)``, whose end has no next, with ``left``: how many follow."""
+def _jumped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A whole list of ``(last, to, left)``, of which ``left`` steps lie between the two, as ``(last, left)`` up to its end."""
+    rows = [batch for batch in batches if len(batch)]
+    if rows:
+        table = pa.Table.from_batches(rows).combine_chunks().sort_by("last")
+        arc = table["last"].to_numpy()
+        _, steps = _followed(arc, table["to"].fill_null(-1).to_numpy(), table["left"].to_numpy())
+        yield from pa.table([pa.array(arc), pa.array(steps)], ["last", "left"]).to_batches()
+
+
+def ranked(arcs: DataFrame, at_once: int = STRETCH) -> DataFrame:
+    """The rows of a linked list ``(arc, next, ...)``, whose end has no next, with ``left``: how many follow. Arcs are dealt to tasks by their upper bits.
+    Up to ``at_once`` stretches are linked by a single task."""
     names = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in arcs.schema)
-    rows = checkpointed(arcs.repartitionByRange("arc").mapInArrow(_stretches, f"{names}, last long, steps long"))
-    ends = rows.where("arc = last").select("last", "next")
-    links = ends.join(rows.select(F.col("arc").alias("next"), F.col("last").alias("to"), (F.col("steps") + 1).alias("left")), "next", "left")
+    rows = checkpointed(arcs.repartition(F.shiftright("arc", 34)).mapInArrow(_stretches, f"{names}, last long, steps long"))
+    links = rows.where("arc = last").select("last", "next").join(
+        rows.select(F.col("arc").alias("next"), F.col("last").alias("to"), (F.col("steps") + 1).alias("left")), "next", "left")
     jumps = checkpointed(links.select("last", "to", F.coalesce("left", F.lit(0)).alias("left")))
-    while not jumps.where("to is not null").isEmpty():
-        ahead = jumps.select(F.col("last").alias("to"), F.col("to").alias("further"), F.col("left").alias("more"))
-        jumps = checkpointed(jumps.where("to is null").unionByName(
-            jumps.join(ahead, "to").select("last", F.col("further").alias("to"), (F.col("left") + F.col("more")).alias("left"))))
-    return rows.join(small_side(jumps.select("last", "left")), "last").select(*arcs.columns, (F.col("left") + F.col("steps")).alias("left"))
+    if jumps.count() <= at_once:
+        jumps = jumps.coalesce(1).mapInArrow(_jumped, "last long, left long")
+    else:
+        tasks = jumps.rdd.getNumPartitions()
+        while not jumps.where("to is not null").isEmpty():
+            ahead = jumps.select(F.col("last").alias("to"), F.col("to").alias("further"), F.col("left").alias("more"))
+            further = jumps.join(ahead, "to").select("last", F.col("further").alias("to"), (F.col("left") + F.col("more")).alias("left"))
+            jumps = checkpointed(jumps.where("to is null").unionByName(further).coalesce(tasks))
+    return rows.join(small_side(checkpointed(jumps.select("last", "left"))), "last").select(*arcs.columns, (F.col("left") + F.col("steps")).alias("left"))
 
 
 def _tour(nodes: DataFrame) -> DataFrame:
@@ -131,7 +152,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, conv_i
     begun = checkpointed(_beginnings(rows))
     known = begun.select("conv_id") if conversations is None else begun.select("conv_id").unionByName(
         conversations.select(F.col(conv_id).alias("conv_id")).where("conv_id is not null"))
-    known = checkpointed(known.distinct())
+    known = known.distinct()
     none = F.struct(F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b"))
     root = known.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")).where("n_convs > 0").select(
         none.alias("key"), F.lit(0).cast("long").alias("depth"), "conv_id", "n_convs", F.lit(0).cast("long").alias("bytes"), F.lit(None).cast(begun.schema["parent"].dataType).alias("parent"))

@@ -47,7 +47,7 @@ def test_same_as_listing_all_runs(spark):
     docs = spark.createDataFrame([(text, lang, 1, "clash") for text, lang in rows], SCHEMA).repartition(4)
     assert sorted(map(tuple, phrases(docs, least=30).collect())) == counted(rows, 30)
     with many_tasks(spark):
-        assert sorted(map(tuple, phrases(docs, least=12, covered=60, longest=3, filter_bits=6).collect())) == counted(rows, 12, 60, 3)
+        assert sorted(map(tuple, phrases(docs, least=12, covered=60, longest=3, counters=1 << 18).collect())) == counted(rows, 12, 60, 3)
 
 
 def test_ranks_by_score_number_and_bytes(spark):

@@ -4,7 +4,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from plantpulse.llm.prefix_trie import prefix_trie
+from plantpulse.llm.prefix_trie import prefix_trie, ranked
 from plantpulse.llm.queries import conversation_trie
 
 from .ranges import many_tasks
@@ -53,6 +53,13 @@ def test_same_as_all_beginnings(spark, spread):
     assert len(found) == len(trie_of(chats)) and set(map(tuple, found)) == trie_of(chats)
 
 
+@pytest.mark.parametrize("at_once", [0, 1000])
+def test_ranks_a_list_in_any_order(spark, at_once):
+    order = [int(i) << 32 for i in np.random.default_rng(8).permutation(300)]
+    arcs = spark.createDataFrame([(arc, following, "x") for arc, following in zip(order, [*order[1:], None])], "arc long, next long, more string")
+    assert {r.arc: r.left for r in ranked(arcs, at_once).collect()} == {arc: 299 - i for i, arc in enumerate(order)}
+
+
 def test_repeated_rows_and_equal_turns_are_turns(spark):
     rows = [(1, 1, "user", "a", ""), (1, 1, "user", "a", ""), (2, None, None, None, ""), (2, 5, "user", "b", "")]
     trie = prefix_trie(spark.createDataFrame(rows, SCHEMA))
