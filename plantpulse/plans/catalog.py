@@ -502,6 +502,21 @@ def export_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.export.read().select(*shape.EXPORT_COLS)
 
 
+def compact_daily_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every ingest cycle into files of its own, then merge those of each
+    run date; returns rows, batches and the number of files before and after."""
+    # Each task keeps the files of some dozens of the period's thousands of cycles open.
+    readings, waste = (t.withColumn("batch_group", F.col("batch_id")).repartition(128, "batch_id")
+                       for t in _tables(spark, data_dir, "readings", "waste"))
+    store = IngestStore(spark, new_run_dir(spark, "compaction"))
+    store_export(store, readings, waste)
+    before = store.export.files().select("run_date", F.col("files").alias("files_before"))
+    store.export.merge()
+    after = store.export.files().select("run_date", F.col("files").alias("files_after"))
+    rows = store.export.read().groupBy("run_date").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("batch_id").alias("batches"))
+    return rows.join(before, "run_date").join(after, "run_date").select("run_date", "rows", "batches", "files_before", "files_after")
+
+
 def append_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append landed readings and waste to their tables; returns both, stacked."""
     readings, waste = _tables(spark, data_dir, "readings", "waste")
@@ -576,11 +591,24 @@ def daily_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     readings, master = _tables(spark, data_dir, "readings", "tag_master")
     first, last = readings.select(F.min(F.to_date("ts")), F.max(F.to_date("ts"))).first()
     store = daily.ReportStore(spark, new_run_dir(spark, "reports"))
+    if first is None:
+        return store.stacked()
     daily.run_daily_report(spark, readings, master, store, first + dt.timedelta(days=1),
                            last + dt.timedelta(days=1))
     return store.stacked()
 
 
+def alarm_report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the alarm report, apply the landed master changes and restate the
+    report with the new master; returns every figure that changed."""
+    readings, master, updates = _tables(spark, data_dir, "readings", "tag_master", "master_updates")
+    root = new_run_dir(spark, "restatement")
+    reports, store = daily.ReportStore(spark, root), IngestStore(spark, root)
+    reports.alarm.write_new(durations.time_in_state(enrich.monitored_readings(readings, master), "alarm"))
+    store_master(store, master, updates)
+    return daily.restate_alarm_report(reports.alarm, readings, store.first_master.read(), store.master.read())
+
+
 def late_report_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each day's report as of 06:30 the next day, then re-run the days
     that received monitored readings later; returns those days."""

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..functions.expressions import nan_to_null
 from ..functions.text import norm
 from ..operators import durations, enrich
 from .runlog import StepLog, store_run_log
-from .tables import PartitionedTable, remove_own_folder
+from .tables import PartitionedTable
 
 REPORT_JOB = "daily_report"
 REPORT_TIME = dt.time(6, 30)
@@ -42,30 +43,23 @@ def report_key(state: str) -> F.Column:
 def upsert_by_day(table: PartitionedTable, new_rows: DataFrame, state: str) -> None:
     """Upsert report rows: a new row replaces the stored row of its key, stored
     rows without a new row stay, new keys are added.  Only the days present
-    in ``new_rows`` are rewritten.  The new rows are computed once, into a
-    staging folder, and their days read from its partition folders."""
+    in ``new_rows`` are rewritten.  The new rows are computed and written once."""
     upsert_staged(table, stage_report(table, new_rows), state)
 
 
-def stage_report(table: PartitionedTable, new_rows: DataFrame) -> tuple:
-    """Compute report rows into a staging folder of ``table``."""
+def stage_report(table: PartitionedTable, new_rows: DataFrame) -> list[tuple[str, str]]:
+    """Compute and write report rows without showing them in ``table`` yet."""
     return table.stage(new_rows.select(*table.schema.fieldNames()))
 
 
-def upsert_staged(table: PartitionedTable, computed: tuple, state: str) -> None:
-    """Upsert the rows that ``stage_report`` computed and remove their folder."""
-    staged, staging, present = computed
-    days = sorted({p[0] for p in present}, key=str)
-    touched = table.stored_partitions(days)
-    if not touched:
-        table.write_new(staged)
-    else:
-        stored = table.read().where(F.col("day").isin([t[0] for t in touched]))
-        new_keys = staged.select(report_key(state).alias("_key"))
-        kept = (stored.withColumn("_key", report_key(state))
-                .join(new_keys, "_key", "left_anti").drop("_key"))
-        table.rewrite(kept.unionByName(staged), touched)
-    remove_own_folder(table.spark, staging)
+def upsert_staged(table: PartitionedTable, computed: list[tuple[str, str]], state: str) -> None:
+    """Upsert the rows that ``stage_report`` wrote; they show together with the
+    stored rows that stay, in one step."""
+    days = [day for day, _ in computed]
+    new_keys = table.staged(computed).select(report_key(state).alias("_key"))
+    kept = (table.read_partitions(days).withColumn("_key", report_key(state))
+            .join(new_keys, "_key", "left_anti").drop("_key"))
+    table.put(computed + table.stage(kept), days)
 
 
 @dataclass
@@ -157,6 +151,40 @@ def published_report_changes(readings: DataFrame, master: DataFrame) -> DataFram
                     "published_minutes", F.col("minutes").alias("final_minutes")))
 
 
+def changed_tags(old_master: DataFrame, new_master: DataFrame) -> DataFrame:
+    """Tags (``_kg``) whose master rows differ in what the reports use."""
+    used = [m.select(norm("type").alias("_kt"), norm("tag").alias("_kg"), norm("sub_type").alias("_sub"),
+                     nan_to_null("alert_limit").alias("_limit")) for m in (old_master, new_master)]
+    return used[0].exceptAll(used[1]).unionByName(used[1].exceptAll(used[0])).select("_kg").distinct()
+
+
+def restate_alarm_report(table: PartitionedTable, readings: DataFrame, old_master: DataFrame,
+                         new_master: DataFrame) -> DataFrame:
+    """Bring a stored alarm report, made with ``old_master``, to what
+    ``new_master`` gives, and return every figure that was added, removed or changed.
+
+    Only tags whose master rows changed are computed again: gaps run within a
+    tag, so others can't differ.  Only days with a difference are rewritten, and
+    rows that the new report lacks leave the table."""
+    tags = enrich.broadcast_if_small(changed_tags(old_master, new_master))
+    of_tags = lambda rows, how: rows.withColumn("_kg", norm("tag")).join(tags, "_kg", how).drop("_kg")
+    monitored = enrich.monitored_readings(of_tags(readings, "left_semi"), new_master)
+    computed = stage_report(table, durations.time_in_state(monitored, "alarm"))
+    stored = table.read()
+    rows = [r.select(report_key("alarm").alias("_key"), F.struct(*table.schema.fieldNames()).alias(side))
+            for r, side in ((of_tags(stored, "left_semi"), "old"), (table.staged(computed), "new"))]
+    both = rows[0].join(rows[1], "_key", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    days = [r[0] for r in both.select(F.coalesce("old.day", "new.day")).distinct().collect()]
+    if days:
+        current = of_tags(table.read(days), "left_anti").unionByName(table.staged(computed).where(F.col("day").isin(days)))
+        table.rewrite(current, table.stored_partitions(days))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return (both.where(F.col("old").isNull() | F.col("new").isNull() | ~F.col("old.minutes").eqNullSafe(F.col("new.minutes")))
+            .select(F.coalesce("old.day", "new.day").alias("day"),
+                    *(F.least(f"old.{c}", f"new.{c}").alias(c) for c in ("plant", "tag", "alarm")), change.alias("change"),
+                    F.col("old.minutes").alias("old_minutes"), F.col("new.minutes").alias("new_minutes")))
+
+
 def late_monitored(readings: DataFrame, master: DataFrame) -> DataFrame:
     """Monitored readings that landed after the 06:30 report of their day."""
     monitored = enrich.monitored_readings(readings.where(F.col("ts").isNotNull()), master,

@@ -66,6 +66,20 @@ class IngestStore:
     def progress(self) -> PlainTable:
         return PlainTable(self.spark, f"{self.root}/_progress", schemas.INGEST_PROGRESS)
 
+    @property
+    def replaced_months(self) -> PlainTable:
+        return PlainTable(self.spark, f"{self.root}/replaced_months", schemas.REPLACED_MONTHS)
+
+    @property
+    def first_master(self) -> PlainTable:
+        """The master as it was before any change."""
+        return PlainTable(self.spark, f"{self.root}/first_master", schemas.TAG_MASTER)
+
+    @property
+    def master_changes(self) -> PlainTable:
+        """Every change that ever landed, each once."""
+        return PlainTable(self.spark, f"{self.root}/master_changes", schemas.MASTER_UPDATES)
+
     @property
     def master(self) -> PlainTable:
         return PlainTable(self.spark, f"{self.root}/tag_master", schemas.TAG_MASTER)
@@ -126,7 +140,8 @@ def store_waste(store: IngestStore, waste: DataFrame, group: int | None = None)
     """Apply the month replacement of the batches, then append them.
 
     Only the partitions of the month ends being replaced and of the incoming
-    rows are read and rewritten.
+    rows are read and rewritten.  The store remembers the last batch that
+    replaced each month end, so batches may come in any order.
     """
     group = first_batch(waste) if group is None else group
     if group is None:
@@ -134,16 +149,14 @@ def store_waste(store: IngestStore, waste: DataFrame, group: int | None = None)
     table = store.waste
     guards = waste_ops.replaced_month_ends(waste)
     guard_days = [r[0].date() for r in guards.select("month_end").collect()]
+    store.replaced_months.replace(waste_ops.last_replacements(store.replaced_months.read(), guards))
     incoming_days = [r[0] for r in waste.select(F.to_date("ts")).distinct().collect()]
-    days = sorted({d for d in guard_days + incoming_days if d is not None})
-    touched_where = F.col("day").isin(days) | (
-        F.col("day").isNull() if None in incoming_days else F.lit(False))
-    stored = table.read().where(touched_where)
-    touched = table.stored_partitions(days + ([None] if None in incoming_days else []))
+    days = set(guard_days + incoming_days)
+    stored, touched = table.read(days), table.stored_partitions(days)
     stored_rows = stored.select(*schemas.WASTE.fieldNames()[:-1], "batch_group")
     incoming = with_group(waste, group)
-    kept = waste_ops.surviving_waste(stored_rows, incoming, extra=("batch_group",),
-                                     applied="batch_group")
+    kept = waste_ops.surviving_waste(stored_rows, incoming, extra=("batch_group",), applied="batch_group",
+                                     replaced=store.replaced_months.read())
     rows = waste_ops.stored_waste_rows(kept, "batch_group").withColumn("day", F.to_date("ts"))
     table.rewrite(rows, touched)
 
@@ -166,11 +179,19 @@ def append_batch(store: IngestStore, batch: DataFrame, target: str) -> None:
 
 def store_master(store: IngestStore, initial_master: DataFrame, updates: DataFrame) -> None:
     """Upsert the landed master changes by (type, tag); the latest landing wins.
-    Changes that contradict each other are kept in the quarantine, each once."""
-    conflicts = master_ops.quarantined_updates(updates)
-    store.quarantine.replace(store.quarantine.read().unionByName(conflicts).distinct())
-    current = store.master.read() if store.master.exists() else initial_master
-    store.master.replace(master_ops.upsert_master(current, updates))
+    Changes that contradict each other are kept in the quarantine, each once.
+
+    The store keeps the master it began with and every change, one row for
+    each, and both results are taken from them.  They are the same whether
+    changes come together, apart or in another order, and a change that was
+    accepted goes to the quarantine once another one contradicts it."""
+    if not store.first_master.exists():
+        store.first_master.replace(initial_master)
+    landed = updates.select(*schemas.MASTER_UPDATES.fieldNames())
+    store.master_changes.replace(store.master_changes.read().unionByName(landed).distinct())
+    changes = store.master_changes.read()
+    store.quarantine.replace(master_ops.quarantined_updates(changes))
+    store.master.replace(master_ops.upsert_master(store.first_master.read(), changes))
 
 
 def store_export(store: IngestStore, readings: DataFrame | None, waste: DataFrame | None,

@@ -28,6 +28,5 @@ def delete_emission_day(table: PartitionedTable, day: dt.date, type_word: str =
     touched = table.stored_partitions([day])
     if not touched:
         return
-    day_rows = table.read().where(F.col("day") == F.lit(day))
-    kept = day_rows.where(~F.coalesce(is_word("type", type_word), F.lit(False)))
+    kept = table.read([day]).where(~F.coalesce(is_word("type", type_word), F.lit(False)))
     table.rewrite(kept, touched)

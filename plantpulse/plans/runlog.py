@@ -76,13 +76,8 @@ def _store_run_log(spark: SparkSession, log_path: str, csv_dir: str | None,
     new_rows = run_log_rows(outcomes.join(keep, ["run_date", "job", "run_id"], "left_semi"))
     slices = new_rows.select("day", "pipeline").distinct()
     days = sorted({r[0] for r in slices.select("day").distinct().collect()})
-    touched = table.stored_partitions(days)
-    if touched:
-        stored = table.read().where(F.col("day").isin(days))
-        kept = stored.join(slices, ["day", "pipeline"], "left_anti")
-        table.rewrite(kept.unionByName(new_rows), touched)
-    else:
-        table.write_new(new_rows)
+    kept = table.read(days).join(slices, ["day", "pipeline"], "left_anti")
+    table.rewrite(kept.unionByName(new_rows), table.stored_partitions(days))
     if csv_dir:
-        write_csv_snapshot(table.read().where(F.col("day").isin(days)), csv_dir,
+        write_csv_snapshot(table.read(days), csv_dir,
                            partition_by=("day",))

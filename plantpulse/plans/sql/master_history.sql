@@ -1,6 +1,6 @@
 -- Every version of each master key with the period it was valid.
 WITH u AS (
-  SELECT DISTINCT landed_at, type, tag, sub_type, alert_limit, unit, description FROM master_updates
+  SELECT DISTINCT batch_id, landed_at, type, tag, sub_type, alert_limit, unit, description FROM master_updates
 ), ok AS (
   SELECT * FROM u
   WHERE (lower(rtrim(type)), lower(rtrim(tag)), landed_at) IN (

@@ -1,6 +1,6 @@
 -- The master after applying the accepted updates; latest landing per key wins.
 WITH u AS (
-  SELECT DISTINCT landed_at, type, tag, sub_type, alert_limit, unit, description FROM master_updates
+  SELECT DISTINCT batch_id, landed_at, type, tag, sub_type, alert_limit, unit, description FROM master_updates
 ), ok AS (
   SELECT *, lower(rtrim(type)) AS kt, lower(rtrim(tag)) AS kg FROM u
   WHERE (lower(rtrim(type)), lower(rtrim(tag)), landed_at) IN (

@@ -1,25 +1,34 @@
 """Stored Parquet tables that jobs keep current by rewriting only the
 partitions they touch.
 
-A rewrite computes the new contents of the touched partitions, writes them to
-a staging folder inside the table (hidden from readers by its ``_`` prefix),
-then swaps them in with a dynamic partition overwrite, which replaces exactly
-the partitions present in the staged rows.  A touched partition left with no
-rows is overwritten with an empty write.  Rewrites of distinct partitions do
-not interfere; one writer per table is assumed.
+Every write goes to a new folder of its own inside the table.  Which folders
+hold the rows of which partition is said by a list, and a write counts once a
+new version of that list is put in place, in one step.  A job that stops before
+leaves the table as it was; readers see the old or the new rows, never a
+mixture, and keep the version they began with.
+
+Rows that a later write replaced stay on disk, since readers may still use
+them.  ``unused_folders`` names them for the deployment's own clean-up.  One
+application writes a table at a time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+VERSIONS = "_versions"
+MERGED = "merged="
+# Size of the files that merging aims at.
+FILE_BYTES = 256 << 20
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -33,143 +42,201 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process created in the same run (staging only)."""
-    fs, p = _fs_path(spark, path)
-    fs.delete(p, True)
-
-
 def _partition_value(v) -> str:
     if v is None:
         return NULL_PARTITION
-    if isinstance(v, (dt.date, int)):
+    if isinstance(v, (dt.date, int, str)):
         return str(v)
-    raise TypeError(f"partition values must be dates or integers, not {type(v).__name__}")
+    raise TypeError(f"partition values must be dates, integers or words, not {type(v).__name__}")
 
 
-def _typed_value(text: str, data_type):
-    """A partition folder's value back as the column's type (dates and integers)."""
-    from pyspark.sql.types import DateType
-    if text == NULL_PARTITION:
-        return None
-    return dt.date.fromisoformat(text) if isinstance(data_type, DateType) else int(text)
+def _names_under(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs_path(spark, path)
+    return [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
 
 
-def _sub_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Values of the ``column=value`` folders directly under ``path``."""
-    fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return []
-    prefix = f"{column}="
-    return [st.getPath().getName()[len(prefix):] for st in fs.listStatus(p)
-            if st.isDirectory() and st.getPath().getName().startswith(prefix)]
+# Streams of one application write from several threads; lists change one at a time.
+_CHANGING = threading.RLock()
+
+# Versions of lists written by this process, which it may remove again.
+_WRITTEN: dict[str, list[str]] = {}
 
 
 @dataclass
 class PartitionedTable:
-    """A Parquet table at ``path`` partitioned by ``partition_cols`` (dates or
-    integers), with ``schema`` giving the data and partition columns."""
+    """A Parquet table at ``path`` partitioned by ``partition_cols`` (dates,
+    integers or words), with ``schema`` giving the data and partition columns."""
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_cols: tuple[str, ...]
 
-    @property
-    def data_cols(self) -> list[str]:
-        return [f.name for f in self.schema.fields if f.name not in self.partition_cols]
+    # Which folders count ----------------------------------------------------
 
-    def read(self) -> DataFrame:
-        if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema)
-        return (self.spark.read.schema(self.schema).parquet(self.path)
-                .select(*self.schema.fieldNames()))
-
-    def _ordered(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.data_cols, *self.partition_cols)
+    def exists(self) -> bool:
+        return self._latest() is not None
+
+    def _latest(self) -> str | None:
+        return max((n for n in _names_under(self.spark, f"{self.path}/{VERSIONS}") if n.isdigit()), default=None)
+
+    def _entries(self) -> list[tuple[str, str]]:
+        """``(partition, folder)`` pairs: each partition's rows are those in its folders."""
+        latest = self._latest()
+        if latest is None:
+            return []
+        fs, p = _fs_path(self.spark, f"{self.path}/{VERSIONS}/{latest}")
+        stream = fs.open(p)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return [tuple(line.split("\t")) for line in text.splitlines()]
+
+    def _publish(self, entries: list[tuple[str, str]]) -> None:
+        """Put a new version of the list in place by renaming a finished file."""
+        version = f"{int(self._latest() or 0) + 1:012d}"
+        folder = f"{self.path}/{VERSIONS}"
+        fs, unfinished = _fs_path(self.spark, f"{folder}/_{uuid.uuid4().hex}")
+        stream = fs.create(unfinished)
+        stream.write("".join(f"{partition}\t{source}\n" for partition, source in sorted(entries)).encode())
+        stream.close()
+        _, finished = _fs_path(self.spark, f"{folder}/{version}")
+        if fs.exists(finished) or not fs.rename(unfinished, finished):
+            raise RuntimeError(f"another writer changed {self.path}")
+        written = _WRITTEN.setdefault(self.path, [])
+        written.append(f"{folder}/{version}")
+        # The version before stays for readers that are just opening it.
+        while len(written) > 2:
+            fs.delete(_fs_path(self.spark, written.pop(0))[1], False)
+
+    def _spec(self, values: tuple) -> str:
+        return "/".join(f"{c}={_partition_value(v)}" for c, v in zip(self.partition_cols, values))
+
+    def _of(self, entries: list[tuple[str, str]], first_values) -> list[tuple[str, str]]:
+        """The entries whose first partition column has one of ``first_values``."""
+        wanted = {self._spec((v,)) for v in first_values}
+        return [e for e in entries if e[0].split("/")[0] in wanted]
+
+    def unused_folders(self) -> list[str]:
+        """Folders of writes that were replaced as a whole or never finished."""
+        used = {folder for _, folder in self._entries()}
+        return [f"{self.path}/{n}" for n in _names_under(self.spark, self.path) if "=" in n and n not in used]
+
+    # Reading ------------------------------------------------------------------
+
+    def read(self, first_values=None) -> DataFrame:
+        """All rows, or those whose first partition column has one of
+        ``first_values``; other partitions' folders are then not even listed."""
+        entries = self._entries()
+        return self._rows(entries if first_values is None else self._of(entries, first_values))
+
+    def _rows(self, entries: list[tuple[str, str]], *more) -> DataFrame:
+        # Merged folders keep all but the first partition column in their files.
+        merged = {f"{self.path}/{folder}/{partition.split('/')[0]}" for partition, folder in entries if folder.startswith(MERGED)}
+        plain = {f"{self.path}/{folder}/{partition}" for partition, folder in entries if not folder.startswith(MERGED)}
+        found = [self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*sorted(paths)).select(*self.schema.fieldNames(), *more)
+                 for paths in (plain, merged) if paths]
+        return reduce(DataFrame.unionByName, found) if found else self.spark.createDataFrame([], self.schema)
+
+    def read_partitions(self, partitions: list[str]) -> DataFrame:
+        wanted = set(partitions)
+        return self._rows([e for e in self._entries() if e[0] in wanted])
+
+    def stored_partitions(self, first_values) -> list[str]:
+        """Stored partitions whose first partition column is in ``first_values``."""
+        return sorted({partition for partition, _ in self._of(self._entries(), first_values)})
+
+    # Writing ------------------------------------------------------------------
+
+    def stage(self, rows: DataFrame) -> list[tuple[str, str]]:
+        """Write ``rows`` once without making them part of the table; returns
+        the entries of the partitions they fill, for ``staged`` and ``put``."""
+        folder = f"write=w{uuid.uuid4().hex}"
+        columns = [c for c in self.schema.fieldNames() if c not in self.partition_cols]
+        writer = rows.select(*columns, *self.partition_cols).write
+        (writer.partitionBy(*self.partition_cols) if self.partition_cols else writer).parquet(f"{self.path}/{folder}")
+        if not self.partition_cols:
+            return [("", folder)]
+        files = self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}").inputFiles()
+        found = {"/".join(file.split("/")[-1 - len(self.partition_cols):-1]) for file in files}
+        return [(partition, folder) for partition in sorted(found)]
+
+    def staged(self, new: list[tuple[str, str]]) -> DataFrame:
+        return self._rows(new)
+
+    def put(self, new: list[tuple[str, str]], replaced: list[str]) -> None:
+        """Make staged rows part of the table and drop what the ``replaced``
+        partitions held, in one step."""
+        with _CHANGING:
+            entries, gone = self._entries(), set(replaced)
+            kept = [e for e in entries if e[0] not in gone]
+            # A merged folder may hold other partitions beside the replaced ones.
+            part_of = lambda entry: (entry[1], entry[0].split("/")[0])
+            cut = {part_of(e) for e in entries if e[0] in gone and e[1].startswith(MERGED)}
+            rest = [e for e in kept if part_of(e) in cut]
+            if rest:
+                partition = F.concat_ws("/", *(F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit(NULL_PARTITION)))
+                                               for c in self.partition_cols))
+                new = new + self.stage(self._rows(rest).where(~partition.isin(sorted(gone))))
+                kept = [e for e in kept if e not in rest]
+            self._publish(kept + new)
 
     def write_new(self, rows: DataFrame) -> None:
         """Write rows whose partitions they replace entirely (for example a
         batch's own ``batch_id`` partitions); a replay rewrites the same
         partitions, so it never duplicates rows."""
-        (self._ordered(rows).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*self.partition_cols).parquet(self.path))
-
-    def partitions_under(self, root: str, first_values=None) -> list[tuple]:
-        """Partition values found under ``root`` by listing its folders (no
-        data is read), optionally only those whose first column is one of
-        ``first_values``."""
-        types = [self.schema[c].dataType for c in self.partition_cols]
-        found = [()]
-        for depth, column in enumerate(self.partition_cols):
-            nxt = []
-            for spec in found:
-                sub = "/".join(f"{c}={_partition_value(v)}"
-                               for c, v in zip(self.partition_cols, spec))
-                base = f"{root}/{sub}" if sub else root
-                if depth == 0 and first_values is not None:
-                    texts = [_partition_value(v) for v in first_values
-                             if path_exists(self.spark, f"{base}/{column}={_partition_value(v)}")]
-                else:
-                    texts = _sub_partitions(self.spark, base, column)
-                nxt.extend(spec + (_typed_value(t, types[depth]),) for t in texts)
-            found = nxt
-        return found
-
-    def stored_partitions(self, first_values) -> list[tuple]:
-        """Stored partitions whose first partition column is in ``first_values``."""
-        return self.partitions_under(self.path, list(first_values))
-
-    def stage(self, rows: DataFrame) -> tuple[DataFrame, str, set]:
-        """Write ``rows`` once to a new staging folder inside the table; returns
-        them read back, the folder, and the partitions they fill."""
-        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        self._ordered(rows).write.mode("overwrite").partitionBy(*self.partition_cols).parquet(staging)
-        staged = self.spark.read.schema(self.schema).parquet(staging).select(*self.schema.fieldNames())
-        return staged, staging, set(self.partitions_under(staging))
+        new = self.stage(rows)
+        self.put(new, [partition for partition, _ in new])
 
-    def rewrite(self, rows: DataFrame, touched: list[tuple]) -> None:
+    def rewrite(self, rows: DataFrame, touched: list[str]) -> None:
         """Replace the ``touched`` partitions with ``rows`` (which may be
-        derived from this table); touched partitions without rows end empty.
-        When no stored partition is touched, ``rows`` cannot depend on stored
-        rows and are written directly."""
-        if not touched:
-            self.write_new(rows)
+        derived from this table); touched partitions without rows end empty."""
+        new = self.stage(rows)
+        self.put(new, [*touched, *(partition for partition, _ in new)])
+
+    # Merging small files ------------------------------------------------------
+
+    def files(self, first_values=None) -> DataFrame:
+        """``(<first partition column>, files, bytes)`` of the table's data files."""
+        first = self.partition_cols[0]
+        entries = self._entries()
+        rows = self._rows(entries if first_values is None else self._of(entries, first_values),
+                          *([F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_size")] if entries else []))
+        if not entries:
+            rows = rows.withColumns({"_file": F.lit(""), "_size": F.lit(0)})
+        return (rows.groupBy(first, "_file").agg(F.max("_size").alias("_size"))
+                .groupBy(first).agg(F.count(F.lit(1)).alias("files"), F.sum("_size").cast("long").alias("bytes")))
+
+    def merge(self, first_values=None, file_bytes: int = FILE_BYTES) -> None:
+        """Merge the files of each value of the first partition column into as
+        few as ``file_bytes`` allows.  No row changes, and partitions can still
+        be replaced one by one.  Values that have no more files than that are left alone."""
+        first = self.partition_cols[0]
+        target = {r[first]: -(-r["bytes"] // file_bytes) for r in self.files(first_values).collect()
+                  if r["files"] > -(-r["bytes"] // file_bytes)}
+        if not target:
             return
-        staged, staging, present = self.stage(rows)
-        if present:
-            (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(*self.partition_cols).parquet(self.path))
-        empty = self.spark.createDataFrame([], self.schema).select(*self.data_cols)
-        for spec in sorted(set(touched) - present, key=str):
-            sub = "/".join(f"{c}={_partition_value(v)}" for c, v in zip(self.partition_cols, spec))
-            empty.write.mode("overwrite").parquet(f"{self.path}/{sub}")
-        remove_own_folder(self.spark, staging)
-
-
-@dataclass
-class PlainTable:
+        entries = set(self._of(self._entries(), list(target)))
+        folder = f"{MERGED}m{uuid.uuid4().hex}"
+        files = self.spark.createDataFrame([(v, int(n)) for v, n in target.items()], f"_value {self.schema[first].dataType.simpleString()}, _files int")
+        rows = self._rows(list(entries))
+        part = F.pmod(F.xxhash64(*rows.columns), F.col("_files"))
+        (rows.join(F.broadcast(files), F.col(first).eqNullSafe(F.col("_value")))
+         .repartition(sum(target.values()), first, part).select(*rows.columns)
+         .write.partitionBy(first).parquet(f"{self.path}/{folder}"))
+        with _CHANGING:
+            now = set(self._entries())
+            # Rows that were replaced meanwhile must not come back; the next run merges them.
+            if entries <= now:
+                self._publish([*(now - entries), *{(partition, folder) for partition, _ in entries}])
+
+
+class PlainTable(PartitionedTable):
     """A small unpartitioned Parquet table replaced as a whole (the master)."""
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-
-    def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
-
-    def read(self) -> DataFrame:
-        if not self.exists():
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        super().__init__(spark, path, schema, ())
 
     def replace(self, rows: DataFrame) -> None:
-        staging = f"{self.path}_staging_{uuid.uuid4().hex}"
-        rows.select([f.name for f in self.schema.fields]).write.mode("overwrite").parquet(staging)
-        self.spark.read.schema(self.schema).parquet(staging).write.mode("overwrite").parquet(self.path)
-        remove_own_folder(self.spark, staging)
-
-
-def with_day(df: DataFrame, ts: str = "ts") -> DataFrame:
-    return df.withColumn("day", F.to_date(ts))
+        self.rewrite(rows, [""])

@@ -75,6 +75,9 @@ EXPORT = _schema(
     "run_date date, source string, ts timestamp_ntz, plant string, type string, tag string, "
     "value double, unit string, status string, u_id string, batch_id bigint")
 
+# Month ends whose waste figures were replaced, with the last batch that did.
+REPLACED_MONTHS = _schema("month_end timestamp_ntz, last_replace bigint")
+
 # Stored tables of the ingest cycle carry the group of batches that wrote
 # each row; it names the partition a replay of that group rewrites.
 INGEST_PROGRESS = _schema("batch_group bigint, last_batch bigint, applied_at timestamp_ntz")

@@ -26,6 +26,8 @@ def configure(spark: SparkSession) -> SparkSession:
     # Partitioned writes keep up to this many files open per task instead of
     # sorting each task's rows by partition first.
     spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", "64")
+    # Tables of many small folders are listed by this many tasks, not one for each folder.
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", "200")
     return spark
 
 

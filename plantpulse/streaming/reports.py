@@ -51,8 +51,7 @@ def _write_mark(df: DataFrame, epoch_id: int) -> int:
 
 def _applied_days(table: PartitionedTable, days, mark: int) -> set:
     """Days whose state was last written by this micro-batch (a replay)."""
-    done = (table.read().where(F.col("day").isin(days) & (F.col("epoch") == mark))
-            .select("day").distinct().collect())
+    done = (table.read(days).where(F.col("epoch") == mark).select("day").distinct().collect())
     return {r[0] for r in done}
 
 
@@ -107,7 +106,7 @@ def live_report_handler(spark: SparkSession, master: DataFrame, root: str, state
         days = sorted({r[0] for r in new.select("day").distinct().collect()}, key=str)
         if not days:
             return
-        tails = tails_tbl.read().where(F.col("day").isin(days)).drop("epoch")
+        tails = tails_tbl.read(days).drop("epoch")
         series = (new.groupBy("day", "_kg")
                   .agg(F.min(F.struct("ts", *order)).alias("_first"),
                        F.max(F.struct("ts", *order)).alias("_last")))
@@ -137,14 +136,14 @@ def live_report_handler(spark: SparkSession, master: DataFrame, root: str, state
             added = spelled_groups(gaps, ["day", "_kp", "_kg", "_ks"], ["plant", "tag", state],
                                    {"_p": F.sum("_gap")}, {"_add": F.sum("_p")})
             late = series.where(~F.col("_in_order")).where(F.col("day").isin(todo))
-            stored = (store.readings.read().where(F.col("day").isin(todo))
+            stored = (store.readings.read(todo)
                       .select(*schemas.READINGS.fieldNames()[:6]))
             redo = keyed(stored).join(late.select("day", "_kg"), ["day", "_kg"], "left_semi")
             redone = durations.reading_gaps(redo, state)
             redone = spelled_groups(redone, ["day", "_kp", "_kg", "_ks"], ["plant", "tag", state],
                                     {"_p": F.sum("second_diff")}, {"secs": F.sum("_p")})
             key = ["day", "_kp", "_kg", "_ks"]
-            old = (groups_tbl.read().where(F.col("day").isin(todo))
+            old = (groups_tbl.read(todo)
                    .join(late.select("day", "_kg"), ["day", "_kg"], "left_anti"))
             o, a = old.alias("o"), added.alias("a")
             cond = F.struct(*[F.col(f"o.{k}") for k in key]) == F.struct(*[F.col(f"a.{k}") for k in key])
@@ -170,12 +169,12 @@ def live_report_handler(spark: SparkSession, master: DataFrame, root: str, state
                 "day", "_kg", last.alias("_t")).select(
                 "day", "_kg", F.col("_t.ts").alias("tail_ts"), F.col("_t._kp").alias("tail_kp"),
                 F.col("_t._kt").alias("tail_kt"), F.col("_t._ks").alias("tail_ks"))
-            kept = (tails_tbl.read().where(F.col("day").isin(tails_todo)).drop("epoch")
+            kept = (tails_tbl.read(tails_todo).drop("epoch")
                     .join(moved.select("day", "_kg"), ["day", "_kg"], "left_anti"))
             tails_tbl.rewrite(kept.unionByName(moved).withColumn("epoch", F.lit(epoch_id).cast("long")),
                               tails_tbl.stored_partitions(tails_todo))
 
-        current = groups_tbl.read().where(F.col("day").isin(days)).select(
+        current = groups_tbl.read(days).select(
             "day", "plant", "tag", F.col("state").alias(state),
             floor_div(F.col("secs"), 60).alias("minutes"))
         report.rewrite(current, report.stored_partitions(days))
@@ -212,10 +211,10 @@ def start_hourly_stream(spark: SparkSession, readings_landing: str, root: str, c
         if not days:
             return
         key = F.struct("window_start", norm("plant"), norm("type"), norm("tag"))
-        stored = table.read().where(F.col("day").isin(days))
+        stored = table.read(days)
         kept = (stored.withColumn("_key", key)
                 .join(rows.select(key.alias("_key")), "_key", "left_anti").drop("_key"))
-        table.rewrite(kept.unionByName(rows.drop("_kp", "_kt", "_kg")), [(d,) for d in days])
+        table.rewrite(kept.unionByName(rows.drop("_kp", "_kt", "_kg")), table.stored_partitions(days))
 
     writer = (agg.writeStream.outputMode("update").foreachBatch(kept_for(on_batch))
               .option("checkpointLocation", checkpoint))

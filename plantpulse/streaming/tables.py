@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
@@ -48,10 +47,10 @@ def start_run_log_stream(spark: SparkSession, outcomes_landing: str, root: str,
         if not days:
             return
         outcomes.write_new(df)
-        stored = outcomes.read().where(F.col("run_date").isin(days)).drop("batch_group")
+        stored = outcomes.read(days).drop("batch_group")
         keep = last_runs(stored)
         rows = run_log_rows(stored.join(keep, ["run_date", "job", "run_id"], "left_semi"))
-        log.rewrite(rows, [(d,) for d in days])
+        log.rewrite(rows, log.stored_partitions(days))
 
     stream = stream_table(spark, outcomes_landing, schemas.STEP_OUTCOMES, max_files_per_trigger,
                           with_group=True)

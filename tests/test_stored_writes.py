@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from plantpulse import schemas
 from plantpulse.operators.episodes import status_episodes
 from plantpulse.plans import catalog, ingest
+from plantpulse.plans.runlog import run_log_table
 from plantpulse.sources.files import read_table
 from plantpulse.streaming.common import run_to_end
 from plantpulse.streaming.ingest import start_ingest_streams
@@ -42,9 +43,10 @@ def test_split_batches_and_a_new_checkpoint(spark, sf_small, landing):
                                         available_now=True, max_files_per_trigger=files))
         assert rows(store.stored_readings()) == want
         assert rows(store.stored_waste()) == rows(batch.stored_waste())
-    logged = [spark.read.parquet(p).count() for p in (store.run_log_path, batch.run_log_path)]
+    logged = [run_log_table(spark, p).read().count() for p in (store.run_log_path, batch.run_log_path)]
     assert logged[0] == logged[1] > 0
     assert rows(store.quarantine.read()) == rows(batch.quarantine.read())
+    assert rows(store.master.read()) == rows(batch.master.read())
 
 
 def test_contradicting_master_changes_are_kept_once(spark):
