@@ -45,7 +45,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Draws documents so that sources, languages and topics come near their target shares."""
+    """Draws documents so that sources, languages and topics come near their target shares.
+    Each drawn document comes once, with the number of times to use it in ``draws``."""
     return queries.mix_documents(docs).where("drawn")
 
 

@@ -180,18 +180,27 @@ def with_others(shares: np.ndarray, named: np.ndarray) -> np.ndarray:
     return np.concatenate([rest * others / max(others.sum(), 1e-300), (1 - rest) * named / max(named.sum(), 1e-300)])
 
 
+def reachable(shares: np.ndarray, limit: np.ndarray) -> np.ndarray:
+    """Target shares of which none is above its ``limit``. The others take over what is cut off, in proportion."""
+    cut = np.zeros(len(shares), bool)
+    while ((over := ~cut & (shares > limit)) & (limit < 1)).any() and not (cut | over).all():
+        cut |= over
+        shares = np.where(cut, limit, shares * (1 - limit[cut].sum()) / max(shares[~cut].sum(), 1e-300))
+    return shares
+
+
 def mix(docs: DataFrame, targets: Mapping[str, Mapping[object, float] | Sequence[object] | float], weight: str, doc_id: str = "doc_id",
-        keep: float = 0.6, rare: float = 0.005, seed: int = 11) -> DataFrame:
-    """``docs`` with ``probability`` and ``drawn``, a boolean.
+        keep: float = 0.6, repeats: int = 4, rare: float = 0.005, seed: int = 11) -> DataFrame:
+    """``docs`` with ``draws``, how often the mix holds each of them, whether it is ``drawn`` at all and the ``probability`` of that.
 
     ``targets`` gives, by column, target shares of the sum of ``weight`` for some of its values; the others, null among them, keep
     at least the shares they have (see ``with_others``). A number is the largest share that any value should have (see ``at_most``).
     In both cases values without a target of their own that have less than ``rare`` of the weight count together; under a number, null does so too.
     A plain list of values evens them out instead: their targets are in proportion to
-    the square roots of their shares. A cell's probability is ``keep`` times its factor. Where the largest factor would make that more than one, ``keep``
-    is lowered for all cells, so that the shares hold and less is drawn. Cells are only as many
+    the square roots of their shares. A document is drawn ``keep`` times the factor of its cell on average, and ``repeats`` times at most. A value too rare to
+    reach its target that way gets what it can, and the others of its column share the rest, so that a few rare documents don't change the draw of all others. Cells are only as many
     as the product of the numbers of targets, so their sums are small enough for the driver. Draws depend on the id and ``seed`` alone.
-    Null weights count as zero. Existing columns named ``probability`` or ``drawn`` are replaced.
+    Null weights count as zero. Existing columns with the names of the new ones are replaced.
     """
     columns = list(targets)
     spark = docs.sparkSession
@@ -229,12 +238,13 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[object, float] | Sequence
             shares.append(at_most(now, targets[column]))
         else:
             shares.append(np.sqrt(now) / max(np.sqrt(now).sum(), 1e-300))
-    factors = rake(cells, shares)
-    chance = np.minimum(1, factors * min(keep, 1 / factors[cells > 0].max(initial=1)))
-    table = spark.createDataFrame([(*map(int, at), float(p)) for at, p in np.ndenumerate(chance)],
+        shares[-1] = reachable(np.where(now > 0, shares[-1], 0) / max(shares[-1][now > 0].sum(), 1e-300), now * repeats / keep)
+    expected = keep * rake(cells, shares, most=repeats / keep)
+    table = spark.createDataFrame([(*map(int, at), float(p)) for at, p in np.ndenumerate(expected)],
                                   ", ".join([*(f"_c{i} int" for i in range(len(columns))), "_p double"]))
-    marked = docs.drop("probability", "drawn").withColumns({f"_k{i}": category(c) for i, c in enumerate(columns)})
+    marked = docs.drop("probability", "drawn", "draws").withColumns({f"_k{i}": category(c) for i, c in enumerate(columns)})
     joined = marked.join(F.broadcast(table), [F.col(f"_k{i}") == F.col(f"_c{i}") for i in range(len(columns))])
     draw = F.pmod(F.xxhash64(F.col(doc_id), F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    return (joined.withColumn("probability", F.col("_p")).withColumn("drawn", draw < F.col("_p"))
+    draws = (F.floor("_p") + (draw < F.col("_p") - F.floor("_p")).cast("int")).cast("int")
+    return (joined.withColumns({"probability": F.least("_p", F.lit(1.0)), "draws": draws, "drawn": draws > 0})
             .drop("_p", *(f"_{k}{i}" for i in range(len(columns)) for k in "kc")))

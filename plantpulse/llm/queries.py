@@ -59,15 +59,16 @@ TOPICS = 8
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """Documents with their topic, number of words, probability of being drawn and whether they are."""
+    """Documents with their topic, number of words and how often they are drawn. Columns of theirs with these names are replaced."""
+    docs = docs.drop("found", "topic", "words")
     topics = mixing.find_topics(docs, topics=TOPICS)
     marked = docs.withColumn("found", mixing.topic_and_words(topics, F.col("text"), F.col("lang"))).select(*docs.columns, "found.topic", "found.words")
     return mixing.mix(marked, {"source": LARGEST_SOURCE, "lang": LANGUAGE_SHARES, "topic": range(TOPICS)}, "words")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's calibrated probability and whether the mix to target shares draws it."""
-    return mix_documents(read(spark, data_dir, "documents")).select("doc_id", "source", "lang", "topic", "words", "probability", "drawn")
+    """Each document's calibrated probability and how often the mix to target shares draws it."""
+    return mix_documents(read(spark, data_dir, "documents")).select("doc_id", "source", "lang", "topic", "words", "probability", "drawn", "draws")
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +89,9 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     records = checkpointed(warc.read(spark, path).select(
         warc.page_of(F.col("record_id")).cast("long").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.sha2("payload", 256).alias("payload_digest"), "record_type", warc.page_of(F.col("refers_to")).cast("long").alias("refers_to")))
-    stored = records.select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("bytes"), F.col("payload_digest").alias("digest")).where("record_type = 'response'")
-    return records.join(stored, "refers_to", "left").select(
-        "page_id", F.coalesce("bytes", "payload_bytes").alias("payload_bytes"), F.coalesce("digest", "payload_digest").alias("payload_digest"), "record_type", "refers_to")
+    stored = records.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
+    again = records.where("refers_to is not null").drop("payload_bytes", "payload_digest").join(stored, "refers_to")
+    return records.where("refers_to is null").unionByName(again)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import new_run_dir
 from .frames import checkpointed, small_side
 
 MAGIC = "WARC/1.1\r\n"
@@ -19,7 +20,8 @@ HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 def write(pages: DataFrame, path: str, page_id: str = "page_id", url: str = "url", html: str = "html", least_bytes: int = 100, date: str = "2025-01-01T00:00:00Z") -> None:
     """Writes one record for each page. Of pages with equal payloads of at least ``least_bytes``, that with the smallest
-    id is a response and the others revisit it, without the payload. Null pages are empty; a null url is left out. Ids must not be null."""
+    id is a response and the others revisit it, without the payload. Null pages are empty; a null url is left out. Pages without an id
+    are responses without one."""
     data = pages.select(F.col(page_id).alias("page_id"), F.regexp_replace(F.col(url), r"\s", "%20").alias("url"), F.coalesce(F.col(html), F.lit("")).alias("html"))
     digest = F.sha2(F.col("html").cast("binary"), 256)
     long = data.where(F.octet_length("html") >= least_bytes).select("page_id", digest.alias("digest"))
@@ -28,7 +30,7 @@ def write(pages: DataFrame, path: str, page_id: str = "page_id", url: str = "url
     records = data.join(small_side(checkpointed(again)), "page_id", "left").withColumn("revisit", F.col("refers_to").isNotNull())
     block = F.concat(F.lit(HTTP), F.when(F.col("revisit"), F.lit("")).otherwise(F.col("html")))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
-    name = lambda column: F.concat(F.lit("<urn:page:"), F.col(column).cast("string"), F.lit(">"))
+    name = lambda column: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(column).cast("string"), F.lit("")), F.lit(">"))
     head = F.concat(F.lit(MAGIC), line("WARC-Type", F.when(F.col("revisit"), "revisit").otherwise("response")), line("WARC-Record-ID", name("page_id")),
                     F.coalesce(line("WARC-Target-URI", F.col("url")), F.lit("")), line("WARC-Date", F.lit(date)),
                     F.when(F.col("revisit"), F.concat(line("WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")), line("WARC-Refers-To", name("refers_to")))).otherwise(""),
@@ -80,10 +82,13 @@ def _joined_pieces(pieces: DataFrame) -> DataFrame:
 
 def read(spark: SparkSession, path: str) -> DataFrame:
     """``(record_type, record_id, url, refers_to, digest, payload)`` for every record of the archives in ``path``: header fields, null where
-    absent, and the bytes behind the HTTP header. Pieces are numbered by scan, which deals files alike each time it runs in a session."""
-    pieces = (spark.read.option("lineSep", MAGIC).text(path)
-              .select(F.col("value").cast("binary").alias("data"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-                      F.monotonically_increasing_id().alias("nth")))
+    absent, and the bytes behind the HTTP header. The archives are cut up once, into a table in the shared work folder, since another reading may
+    deal files to tasks in another way."""
+    folder = new_run_dir(spark, "pieces")
+    (spark.read.option("lineSep", MAGIC).text(path)
+     .select(F.col("value").cast("binary").alias("data"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+             F.monotonically_increasing_id().alias("nth")).write.option("compression", "zstd").parquet(folder))
+    pieces = spark.read.parquet(folder)
     joined = small_side(checkpointed(_joined_pieces(pieces)))
     alone = pieces.join(joined, "nth", "left_anti").where(F.octet_length("data") > 0).select("data")
     parts = F.array_sort(F.collect_list(F.struct("nth", F.col("data").cast("string").alias("text"))))
@@ -100,5 +105,5 @@ def read(spark: SparkSession, path: str) -> DataFrame:
 
 
 def page_of(record_id: Column) -> Column:
-    """The page id in a record id made by ``write``."""
-    return F.regexp_extract(record_id, "<urn:page:(.*)>", 1)
+    """The page id in a record id made by ``write``; null if the page had none."""
+    return F.nullif(F.regexp_extract(record_id, "<urn:page:(.*)>", 1), F.lit(""))
