@@ -9,6 +9,7 @@ Where the counters of all tasks together stay low, no phrase can be frequent, so
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from functools import reduce
 
@@ -27,7 +28,7 @@ _IN_WORD = ~_ENDS_PIECE & np.array([b not in (9, 32) for b in range(256)])
 #: Stripes are cut into this many parts by the words that follow, so that those of frequent words are spread.
 PARTS = 256
 #: Entries of stripes that a task holds before it passes them on.
-HELD = 250_000
+HELD = 100_000
 #: Hash counters that tasks exchange in one row.
 BLOCK = 1 << 18
 
@@ -109,9 +110,8 @@ def _counted(length: int, longest: int, least: int, size: int, known: Broadcast
             return pa.record_batch([*found.columns, none.cast(pa.int32()), none.cast(pa.binary())], [*found.schema.names, "block", "counters"])
 
         for batch in batches:
-            langs = batch.column(0)
-            seeds = _lang_hashes(langs)
-            for first, data, offsets in pieces(batch.column(1), 1 << 20):
+            seeds, langs = _lang_hashes(batch.column(0)), [sys.intern(lang) for lang in batch.column(0).to_pylist()]
+            for first, data, offsets in pieces(batch.column(1), 1 << 19):
                 data = LOWER[data]
                 runs = _Runs(data, offsets, seeds[first:first + len(offsets) - 1])
                 prefix, whole = runs.of(length)
@@ -124,7 +124,7 @@ def _counted(length: int, longest: int, least: int, size: int, known: Broadcast
                 word = at[entries.add(np.where(goes_on, longer, mixed(prefix + np.uint64(1)))[at])]
                 text = data.tobytes()
                 for i, more in zip(word.tolist(), goes_on[word].tolist()):
-                    entries.told.append((langs[first + int(runs.text[i])].as_py(), b" ".join(text[runs.start[i]:runs.end[i + length - 1]].split()) if length else b"",
+                    entries.told.append((langs[first + int(runs.text[i])], b" ".join(text[runs.start[i]:runs.end[i + length - 1]].split()) if length else b"",
                                          text[runs.start[i + length]:runs.end[i + length]] if more else b""))
                 if len(counters):
                     hashes, both = runs.of(length + 2)
