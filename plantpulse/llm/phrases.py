@@ -25,10 +25,10 @@ from .frames import LOWER, checkpointed, mixed, pieces, prefix_sums, span_hashes
 
 _ENDS_PIECE = np.array([chr(b) in ".,;:!?\n\x0b\x0c\r" for b in range(256)])
 _IN_WORD = ~_ENDS_PIECE & np.array([b not in (9, 32) for b in range(256)])
-#: Stripes are cut into this many parts by the words that follow, so that those of frequent words are spread.
-PARTS = 256
+#: Stripes are cut into parts by the words that follow, so that those of frequent words are spread; that of no words, which all words follow, into more.
+PARTS, FIRST_PARTS = 8, 256
 #: Entries of stripes that a task holds before it passes them on.
-HELD = 100_000
+HELD = 200_000
 #: Hash counters that tasks exchange in one row.
 BLOCK = 1 << 18
 
@@ -89,7 +89,7 @@ class _Entries:
     def stripes(self) -> pa.RecordBatch:
         lang, prefix, following = zip(*(self.told[i] for i in self.place))
         text = lambda values: pa.array(values, pa.binary()).cast(pa.string())
-        rows = pa.table({"lang": lang, "prefix": text(prefix), "part": (self.keys % np.uint64(PARTS)).astype(np.int32), "next": text(following), "n": self.counts})
+        rows = pa.table({"lang": lang, "prefix": text(prefix), "part": (self.keys % np.where(np.array([not p for p in prefix]), np.uint64(FIRST_PARTS), np.uint64(PARTS))).astype(np.int32), "next": text(following), "n": self.counts})
         return _lists(rows.sort_by([("lang", "ascending"), ("prefix", "ascending"), ("part", "ascending")]))
 
 
