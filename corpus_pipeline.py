@@ -24,10 +24,19 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     return found.withColumn("lang", F.coalesce("lang", "found.lang")).select(COLUMNS)
 
 
+def _with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row`` that is equal for equal ids and texts. Ids alone won't do: they may be null or stand for several texts."""
+    return docs.select(COLUMNS).withColumn("row", F.xxhash64("doc_id", "text"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies: the one with the smallest id."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(COLUMNS)
+    """Keeps one document of each group of near copies: the one with the smallest id. Documents without an id
+    are members like any other and stay only if none of their group has one; of rows that repeat id and text, one stays."""
+    docs = _with_key(docs)
+    groups = simhash.near_duplicates(docs, "row").select(F.col("doc_id").alias("row"), "component_id").distinct()
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row"))
+    kept = docs.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(best.alias("kept")).select("kept.row")
+    return docs.dropDuplicates(["row"]).join(kept, "row", "left_semi").select(COLUMNS)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,8 +49,9 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that repeat ten or more consecutive words of a benchmark item."""
-    found = decontamination.contamination(docs, read(spark, data_dir, "benchmark")).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(COLUMNS)
+    docs = _with_key(docs)
+    found = decontamination.contamination(docs, read(spark, data_dir, "benchmark"), "row").where("n_hit > 0").select(F.col("doc_id").alias("row")).distinct()
+    return docs.join(found, "row", "left_anti").select(COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
