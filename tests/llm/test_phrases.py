@@ -1,9 +1,11 @@
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 
-from plantpulse.llm.phrases import phrases, strongest
+from plantpulse.llm.phrases import _counted, phrases, strongest
 
 from .ranges import many_tasks
 
@@ -64,3 +66,12 @@ def test_products_beyond_64_bits(spark):
 
 def test_no_texts(spark):
     assert phrases(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_tasks_pass_on_only_what_may_be_frequent():
+    texts = pa.record_batch([pa.array(["en"] * 3), pa.array(["all these words, seldom. follow", "one another", None])], ["lang", "text"])
+    none = SimpleNamespace(value=np.zeros(1 << 15, np.uint8))
+    assert not list(_counted(1, 2, 100, 1 << 18, None, none)([texts]))
+    every = SimpleNamespace(value=np.full(1 << 15, 255, np.uint8))
+    (found,) = _counted(1, 2, 100, 1 << 18, None, every)([texts])
+    assert sorted(zip(found["prefix"].to_pylist(), found["next"].to_pylist())) == [("all", ["these"]), ("one", ["another"]), ("these", ["words"])]
