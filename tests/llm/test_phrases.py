@@ -64,6 +64,15 @@ def test_products_beyond_64_bits(spark):
     assert sorted(map(tuple, found)) == counted(rows, 100, longest=2)
 
 
+def test_long_regular_words_are_told_apart(spark):
+    # Made-up words: the parity of ones in each number, once as a and b, once the other way round.
+    one = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    other = one.translate(str.maketrans("ab", "ba"))
+    rows = [(f"{one} first, {other} second. " * 60, "en")] * 2
+    found = phrases(spark.createDataFrame([(text, lang, 1, "") for text, lang in rows], SCHEMA), longest=2).collect()
+    assert sorted(map(tuple, found)) == counted(rows, 100, longest=2)
+
+
 def test_no_texts(spark):
     assert phrases(spark.createDataFrame([], SCHEMA)).count() == 0
 
