@@ -13,6 +13,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from ..functions.expressions import epoch_micros, from_epoch_minutes, is_real, record_id
 from ..functions.text import norm, spelling
+from .coding import SERIES, coded, with_texts
 from .enrich import broadcast_if_small
 
 
@@ -48,9 +49,6 @@ def exact_duplicates(df: DataFrame) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
-SERIES = ("plant", "type", "tag")
-
-
 def _with_series_keys(df: DataFrame, names=SERIES) -> DataFrame:
     return df.withColumns({f"_k{n}": norm(n) for n in names})
 
@@ -75,25 +73,17 @@ def resent_reading_conflicts(readings: DataFrame) -> DataFrame:
                     "distinct_statuses", "first_batch", "last_batch"))
 
 
-def _desc_value(value: str):
-    """Sort fields giving the greatest value first with NULL and NaN last."""
-    v = F.when(is_real(value), F.col(value))
-    return [v.isNull(), -v]
-
-
 def dedup_readings(readings: DataFrame) -> DataFrame:
     """One row per (ts, plant, type, tag) key: the latest landed copy; ties go
     to the greatest value (NULL and NaN lowest), then the smallest status with
     NULL first.  Value NaN is output as NULL."""
-    d = _with_series_keys(readings.where(F.col("ts").isNotNull()))
-    rank = F.struct(-epoch_micros("landed_at"), *_desc_value("value"), F.col("status"))
-    row = F.struct(*[F.col(c) for c in ["ts", "plant", "type", "tag", "value", "status",
-                                         "batch_id", "landed_at"]])
-    best = (d.groupBy("ts", "_kplant", "_ktype", "_ktag")
-            .agg(F.min_by(row, rank).alias("r")))
-    return best.select("r.ts", "r.plant", "r.type", "r.tag",
-                       F.when(is_real("r.value"), F.col("r.value")).alias("value"),
-                       "r.status", "r.batch_id", "r.landed_at")
+    d, texts = coded(readings.where(F.col("ts").isNotNull()))
+    value = F.when(is_real("value"), F.col("value"))
+    latest = Window.partitionBy("ts", "_series").orderBy(
+        F.col("landed_at").desc_nulls_first(), F.desc_nulls_last("value"), "status", "_text", "batch_id")
+    best = (d.select("ts", "_series", "_text", value.alias("value"), "status", "batch_id", "landed_at")
+            .repartition("ts", "_series").withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1))
+    return with_texts(best, texts).select("ts", "plant", "type", "tag", "value", "status", "batch_id", "landed_at")
 
 
 def uid_collisions(readings: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import datetime as dt
 import re
 
 from plantpulse import schemas
-from plantpulse.operators import grid
+from plantpulse.operators import grid, quality
 
 
 def readings(spark):
@@ -26,3 +26,8 @@ def shuffle_keys(df, capsys):
 
 def test_grid_shows_readings_at_their_marks_after_the_last_shuffle(spark, capsys):
     assert "Exchange hash" not in plan(grid.on_grid(readings(spark)), capsys).split("Generate")[0]
+
+
+def test_latest_copies_are_shuffled_without_texts(spark, capsys):
+    keys = shuffle_keys(quality.dedup_readings(readings(spark)), capsys)
+    assert keys and not any("plant" in k for k in keys)
