@@ -58,11 +58,12 @@ def resent_reading_conflicts(readings: DataFrame) -> DataFrame:
     the copies disagree.
 
     Distinct counts multiply the rows they shuffle, so keys that occur once,
-    nearly all of them, are left out first."""
-    d = (_with_series_keys(readings.where(F.col("ts").isNotNull()))
-         .withColumn("_key", F.struct("ts", "_kplant", "_ktype", "_ktag")))
-    resent = d.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
-    return (d.join(resent, "_key", "left_semi").groupBy("ts", "_kplant", "_ktype", "_ktag")
+    nearly all of them, are left out first, and the readings are shuffled once."""
+    d, texts = coded(readings.where(F.col("ts").isNotNull()))
+    copies = F.count(F.lit(1)).over(Window.partitionBy("ts", "_series"))
+    resent = (d.select("ts", "_series", "_text", "value", "status", "batch_id").repartition("ts", "_series")
+              .withColumn("_n", copies).where(F.col("_n") >= 2))
+    return (with_texts(resent, texts).groupBy("ts", "_series")
             .agg(spelling("plant"), spelling("type"), spelling("tag"),
                  F.count(F.lit(1)).alias("copies"),
                  F.count_distinct("batch_id").alias("batches"),

@@ -31,3 +31,8 @@ def test_grid_shows_readings_at_their_marks_after_the_last_shuffle(spark, capsys
 def test_latest_copies_are_shuffled_without_texts(spark, capsys):
     keys = shuffle_keys(quality.dedup_readings(readings(spark)), capsys)
     assert keys and not any("plant" in k for k in keys)
+
+
+def test_resent_readings_are_shuffled_without_texts(spark, capsys):
+    keys = shuffle_keys(quality.resent_reading_conflicts(readings(spark)), capsys)
+    assert keys and not any("plant" in k for k in keys)
