@@ -41,12 +41,14 @@ def null_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def exact_duplicates(df: DataFrame) -> DataFrame:
+def exact_duplicates(df: DataFrame, texts: tuple[str, ...] = ()) -> DataFrame:
     """Sets of rows identical in every column (NULL equals NULL, NaN equals
-    NaN, text exact), occurring at least twice, with ``copies``."""
-    cols = df.columns
-    return (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") >= 2))
+    NaN, text exact), occurring at least twice, with ``copies``.  ``texts`` names
+    text columns of few different values, which are grouped as a number."""
+    d, words = coded(df, texts) if texts else (df, None)
+    found = (d.drop("_series").groupBy(*[c for c in d.columns if c != "_series"])
+             .agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2))
+    return (with_texts(found, words) if texts else found).select(*df.columns, "copies")
 
 
 def _with_series_keys(df: DataFrame, names=SERIES) -> DataFrame:

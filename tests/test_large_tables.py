@@ -36,3 +36,8 @@ def test_latest_copies_are_shuffled_without_texts(spark, capsys):
 def test_resent_readings_are_shuffled_without_texts(spark, capsys):
     keys = shuffle_keys(quality.resent_reading_conflicts(readings(spark)), capsys)
     assert keys and not any("plant" in k for k in keys)
+
+
+def test_duplicates_are_shuffled_without_texts(spark, capsys):
+    keys = shuffle_keys(quality.exact_duplicates(readings(spark), ("plant", "type", "tag", "status")), capsys)
+    assert keys and not any("plant" in k for k in keys)
