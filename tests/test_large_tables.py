@@ -4,7 +4,7 @@ import datetime as dt
 import re
 
 from plantpulse import schemas
-from plantpulse.operators import grid, quality
+from plantpulse.operators import grid, quality, stats
 
 
 def readings(spark):
@@ -41,3 +41,8 @@ def test_resent_readings_are_shuffled_without_texts(spark, capsys):
 def test_duplicates_are_shuffled_without_texts(spark, capsys):
     keys = shuffle_keys(quality.exact_duplicates(readings(spark), ("plant", "type", "tag", "status")), capsys)
     assert keys and not any("plant" in k for k in keys)
+
+
+def test_only_readings_of_the_last_instant_are_compared(spark, capsys):
+    told = plan(stats.latest_reading_per_tag(readings(spark)), capsys)
+    assert told.index("partial_min_by") < told.index("_last")
