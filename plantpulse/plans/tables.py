@@ -27,8 +27,8 @@ from pyspark.sql.types import StructType
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 VERSIONS = "_versions"
 MERGED = "merged="
-# Size of the files that merging aims at.
-FILE_BYTES = 256 << 20
+# Size of the files that merging aims at.  One task gathers the rows of a file, which are many times larger unpacked.
+FILE_BYTES = 64 << 20
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -222,8 +222,9 @@ class PartitionedTable:
         files = self.spark.createDataFrame([(v, int(n)) for v, n in target.items()], f"_value {self.schema[first].dataType.simpleString()}, _files int")
         rows = self._rows(list(entries))
         part = F.pmod(F.xxhash64(*rows.columns), F.col("_files"))
+        # With more tasks than files, few tasks gather several.
         (rows.join(F.broadcast(files), F.col(first).eqNullSafe(F.col("_value")))
-         .repartition(sum(target.values()), first, part).select(*rows.columns)
+         .repartition(4 * sum(target.values()), first, part).select(*rows.columns)
          .write.partitionBy(first).parquet(f"{self.path}/{folder}"))
         with _CHANGING:
             now = set(self._entries())

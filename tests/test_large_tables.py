@@ -5,6 +5,7 @@ import re
 
 from plantpulse import schemas
 from plantpulse.operators import grid, quality, stats
+from plantpulse.plans import tables
 
 
 def readings(spark):
@@ -46,3 +47,7 @@ def test_duplicates_are_shuffled_without_texts(spark, capsys):
 def test_only_readings_of_the_last_instant_are_compared(spark, capsys):
     told = plan(stats.latest_reading_per_tag(readings(spark)), capsys)
     assert told.index("partial_min_by") < told.index("_last")
+
+
+def test_merged_files_are_small_enough_for_one_task():
+    assert tables.FILE_BYTES <= 64 << 20
