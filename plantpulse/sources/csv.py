@@ -21,19 +21,24 @@ _CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# A file with line breaks in its texts is read by one task, so files stay small.
+ROWS_PER_FILE = 1_000_000
+
 
 def write_csv_snapshot(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Overwrite the headed CSV snapshot at ``path`` (a folder of part files).
 
     Floating columns are written with NaN as NULL; the snapshot has no index
-    column.  Every task writes its own part, so no data passes through one task.
+    column.  Every task writes its own parts of at most ``ROWS_PER_FILE`` rows, so no data
+    passes through one task.
     With ``partition_by``, one sub-folder per value is replaced and others kept.
     """
     cols = [nan_to_null(f.name).alias(f.name) if isinstance(f.dataType, DoubleType) else f.name
             for f in df.schema.fields]
     writer = (df.select(cols).write.mode("overwrite").options(**_CSV_OPTIONS)
               .option("ignoreLeadingWhiteSpace", "false")
-              .option("ignoreTrailingWhiteSpace", "false"))
+              .option("ignoreTrailingWhiteSpace", "false")
+              .option("maxRecordsPerFile", ROWS_PER_FILE))
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.csv(path)

@@ -6,6 +6,7 @@ import re
 from plantpulse import schemas
 from plantpulse.operators import grid, quality, stats
 from plantpulse.plans import tables
+from plantpulse.sources import csv
 
 
 def readings(spark):
@@ -51,3 +52,11 @@ def test_only_readings_of_the_last_instant_are_compared(spark, capsys):
 
 def test_merged_files_are_small_enough_for_one_task():
     assert tables.FILE_BYTES <= 64 << 20
+
+
+def test_snapshot_of_one_task_has_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 10)
+    csv.write_csv_snapshot(readings(spark).coalesce(1), f"{tmp_path}/s")
+    found = csv.read_csv_snapshot(spark, f"{tmp_path}/s", schemas.READINGS)
+    assert len(found.inputFiles()) == 5
+    assert sorted(found.collect()) == sorted(readings(spark).collect())
