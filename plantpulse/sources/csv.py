@@ -26,7 +26,7 @@ ROWS_PER_FILE = 1_000_000
 
 
 def write_csv_snapshot(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Overwrite the headed CSV snapshot at ``path`` (a folder of part files).
+    """Overwrite the headed CSV snapshot at ``path`` (a folder of gzipped part files).
 
     Floating columns are written with NaN as NULL; the snapshot has no index
     column.  Every task writes its own parts of at most ``ROWS_PER_FILE`` rows, so no data
@@ -38,7 +38,7 @@ def write_csv_snapshot(df: DataFrame, path: str, partition_by: tuple[str, ...] =
     writer = (df.select(cols).write.mode("overwrite").options(**_CSV_OPTIONS)
               .option("ignoreLeadingWhiteSpace", "false")
               .option("ignoreTrailingWhiteSpace", "false")
-              .option("maxRecordsPerFile", ROWS_PER_FILE))
+              .option("maxRecordsPerFile", ROWS_PER_FILE).option("compression", "gzip"))
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.csv(path)

@@ -60,3 +60,8 @@ def test_snapshot_of_one_task_has_several_files(spark, tmp_path, monkeypatch):
     found = csv.read_csv_snapshot(spark, f"{tmp_path}/s", schemas.READINGS)
     assert len(found.inputFiles()) == 5
     assert sorted(found.collect()) == sorted(readings(spark).collect())
+
+
+def test_snapshots_are_compressed(spark, tmp_path):
+    csv.write_csv_snapshot(readings(spark), f"{tmp_path}/s")
+    assert all(f.endswith(".csv.gz") for f in csv.read_csv_snapshot(spark, f"{tmp_path}/s", schemas.READINGS).inputFiles())
