@@ -14,6 +14,7 @@ from ..operators.sequences import neighbours
 from ..operators import durations, enrich
 from ..plans import ingest as job
 from ..plans.tables import PartitionedTable
+from ..session import work_root
 from ..sources.files import stream_table
 from .common import for_each_batch, kept_for, with_trigger
 
@@ -114,7 +115,9 @@ def live_report_handler(spark: SparkSession, master: DataFrame, root: str, state
                         F.col("tail_kt").alias("_kt"), F.col("tail_ks").alias("_ks"))
         series = (series.join(tails, ["day", "_kg"], "left")
                   .withColumn("_in_order", F.col("tail_ts").isNull() | (F.col("_first") > tail)))
-        series = enrich.broadcast_if_small(series)
+        # Many steps below use it, so it is computed once.
+        work_root(spark)
+        series = enrich.broadcast_if_small(series.checkpoint())
 
         todo = [d for d in days if d not in _applied_days(groups_tbl, days, epoch_id)]
         if todo:
@@ -136,12 +139,6 @@ def live_report_handler(spark: SparkSession, master: DataFrame, root: str, state
             added = spelled_groups(gaps, ["day", "_kp", "_kg", "_ks"], ["plant", "tag", state],
                                    {"_p": F.sum("_gap")}, {"_add": F.sum("_p")})
             late = series.where(~F.col("_in_order")).where(F.col("day").isin(todo))
-            stored = (store.readings.read(todo)
-                      .select(*schemas.READINGS.fieldNames()[:6]))
-            redo = keyed(stored).join(late.select("day", "_kg"), ["day", "_kg"], "left_semi")
-            redone = durations.reading_gaps(redo, state)
-            redone = spelled_groups(redone, ["day", "_kp", "_kg", "_ks"], ["plant", "tag", state],
-                                    {"_p": F.sum("second_diff")}, {"secs": F.sum("_p")})
             key = ["day", "_kp", "_kg", "_ks"]
             old = (groups_tbl.read(todo)
                    .join(late.select("day", "_kg"), ["day", "_kg"], "left_anti"))
@@ -157,8 +154,15 @@ def live_report_handler(spark: SparkSession, master: DataFrame, root: str, state
                 F.when(F.col("o.secs").isNull() & F.col("a._add").isNull(), None)
                 .otherwise(F.coalesce(F.col("o.secs"), F.lit(0)) + F.coalesce(F.col("a._add"), F.lit(0)))
                 .cast("long").alias("secs"))
-            rows = (merged.unionByName(redone.withColumnRenamed(state, "state"))
-                    .withColumn("epoch", F.lit(epoch_id).cast("long")))
+            if not late.isEmpty():
+                stored = (store.readings.read(todo)
+                          .select(*schemas.READINGS.fieldNames()[:6]))
+                redo = keyed(stored).join(late.select("day", "_kg"), ["day", "_kg"], "left_semi")
+                redone = durations.reading_gaps(redo, state)
+                redone = spelled_groups(redone, ["day", "_kp", "_kg", "_ks"], ["plant", "tag", state],
+                                        {"_p": F.sum("second_diff")}, {"secs": F.sum("_p")})
+                merged = merged.unionByName(redone.withColumnRenamed(state, "state"))
+            rows = (merged.withColumn("epoch", F.lit(epoch_id).cast("long")))
             groups_tbl.rewrite(rows, groups_tbl.stored_partitions(todo))
 
         tails_todo = [d for d in days if d not in _applied_days(tails_tbl, days, epoch_id)]

@@ -7,6 +7,7 @@ from plantpulse import schemas
 from plantpulse.operators import grid, quality, stats
 from plantpulse.plans import tables
 from plantpulse.sources import csv
+from plantpulse.streaming import reports
 
 
 def readings(spark):
@@ -65,3 +66,10 @@ def test_snapshot_of_one_task_has_several_files(spark, tmp_path, monkeypatch):
 def test_snapshots_are_compressed(spark, tmp_path):
     csv.write_csv_snapshot(readings(spark), f"{tmp_path}/s")
     assert all(f.endswith(".csv.gz") for f in csv.read_csv_snapshot(spark, f"{tmp_path}/s", schemas.READINGS).inputFiles())
+
+
+def test_stored_readings_are_read_again_only_for_late_ones(spark, tmp_path, monkeypatch):
+    master = spark.createDataFrame([("Emission", "SO2", "Stack", 20.0, "mg", "")], schemas.TAG_MASTER)
+    monkeypatch.setattr(reports.durations, "reading_gaps", None)
+    reports.live_report_handler(spark, master, str(tmp_path))(readings(spark), 0)
+    assert reports.report_table(spark, str(tmp_path)).read().agg({"minutes": "sum"}).first()[0] == 39
