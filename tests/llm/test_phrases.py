@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 
-from plantpulse.llm.phrases import _counted, phrases, strongest
+from plantpulse.llm.phrases import PARTS, _STRIPE_NAMES, _added_up, _and_nulls, _counted, phrases, strongest
 
 from .ranges import many_tasks
 
@@ -84,3 +84,24 @@ def test_tasks_pass_on_only_what_may_be_frequent():
     every = SimpleNamespace(value=np.full(1 << 15, 255, np.uint8))
     (found,) = _counted(1, 2, 100, 1 << 18, None, every)([texts])
     assert sorted(zip(found["prefix"].to_pylist(), found["next"].to_pylist())) == [("all", ["these"]), ("one", ["another"]), ("these", ["words"])]
+
+
+def test_stripes_that_go_on_in_the_next_rows_are_added_up():
+    # Made-up words; each stripe comes from three tasks.
+    rows = sorted((f"w{i % 4001}", i % 8, [f"n{j}" for j in range(i % 5 + 1)]) for i in range(9000) for _ in range(3))
+    stripes = pa.table([["en"] * len(rows), [r[0] for r in rows], pa.array([r[1] for r in rows], pa.int32()), [r[2] for r in rows], [[1] * len(r[2]) for r in rows]], _STRIPE_NAMES)
+    batches = [_and_nulls(b, "counters") for b in stripes.to_batches(max_chunksize=1000)]
+    found = [r for batch in _added_up(100)(iter(batches)) for r in zip(batch["prefix"].to_pylist(), batch["part"].to_pylist(), batch["next"].to_pylist(), batch["n"].to_pylist())]
+    want = defaultdict(Counter)
+    for prefix, part, following in rows:
+        want[prefix, part].update(following)
+    assert len(found) == len(want)
+    assert {(prefix, part): dict(zip(following, n)) for prefix, part, following, n in found} == want
+
+
+def test_a_task_passes_on_one_stripe_for_all_phrases_that_begin_alike():
+    texts = pa.record_batch([pa.array(["en"] * 40), pa.array([f"all of{i} these" for i in range(40)])], ["lang", "text"])
+    every = SimpleNamespace(value=np.full(1 << 15, 255, np.uint8))
+    (found,) = _counted(2, 3, 100, 1 << 18, every, every)([texts])
+    assert set(found["prefix"].to_pylist()) == {"all"} and len(found) <= PARTS
+    assert sorted(sum(found["next"].to_pylist(), [])) == sorted(f"of{i} these" for i in range(40))
