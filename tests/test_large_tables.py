@@ -4,7 +4,7 @@ import datetime as dt
 import re
 
 from plantpulse import schemas
-from plantpulse.operators import grid, quality, stats
+from plantpulse.operators import episodes, grid, quality, stats
 from plantpulse.plans import tables
 from plantpulse.sources import csv
 from plantpulse.streaming import reports
@@ -73,3 +73,20 @@ def test_stored_readings_are_read_again_only_for_late_ones(spark, tmp_path, monk
     monkeypatch.setattr(reports.durations, "reading_gaps", None)
     reports.live_report_handler(spark, master, str(tmp_path))(readings(spark), 0)
     assert reports.report_table(spark, str(tmp_path)).read().agg({"minutes": "sum"}).first()[0] == 39
+
+
+def test_episodes_shuffle_each_reading_once_without_texts(spark, capsys):
+    keys = shuffle_keys(episodes.status_episodes(readings(spark)), capsys)
+    assert len([k for k in keys if "_b#" in k]) == 1 and all(k.startswith("_series#") for k in keys)
+
+
+def test_episodes_go_on_over_time_buckets(spark):
+    # Made-up statuses at one reading a minute, in buckets of four minutes.
+    states = "ggggggbgggbbbbbbbbbbbgbgbggg"
+    start = dt.datetime(2024, 5, 1)
+    rows = [(start + dt.timedelta(minutes=i), "North", "Emission", "SO2", 1.0, {"g": "Good", "b": None}[s], 1, start) for i, s in enumerate(states)]
+    found = episodes.status_episodes(spark.createDataFrame(rows, schemas.READINGS), 240).orderBy("start_ts").collect()
+    runs = [(m.start(), m.end(), m.group()[0]) for m in re.finditer("g+|b+", states)]
+    at = lambda i: start + dt.timedelta(minutes=i)
+    assert [(r.status, r.start_ts, r.last_ts, r.next_ts, r.readings) for r in found] == [
+        ({"g": "Good", "b": None}[s], at(a), at(b - 1), at(b) if b < len(states) else None, b - a) for a, b, s in runs]
