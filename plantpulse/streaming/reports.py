@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
 from ..functions.expressions import epoch_seconds, exceeds, floor_div, is_real
-from ..functions.text import norm, spelled_groups
+from ..functions.text import norm, spelled_groups, spelling
 from ..operators.sequences import neighbours
 from ..operators import durations, enrich
 from ..plans import ingest as job
@@ -192,33 +192,33 @@ def start_hourly_stream(spark: SparkSession, readings_landing: str, root: str, c
     """Hourly reading statistics per series, maintained by a streaming
     aggregation with a seven-day watermark on reading time.  Changed windows
     are upserted into ``root/hourly`` (partitioned by day) on every trigger;
-    windows older than the watermark leave the state store."""
+    windows older than the watermark leave the state store.  Each raw spelling of
+    a series has its own rows there, which ``hourly_view`` adds up, so readings
+    are aggregated by hash and no task has to sort them."""
     table = PartitionedTable(spark, f"{root}/hourly", HOURLY, ("day",))
-    keys = {"_kp": norm("plant"), "_kt": norm("type"), "_kg": norm("tag")}
     v = F.when(is_real("value"), F.col("value"))
     stream = (stream_table(spark, readings_landing, schemas.READINGS, max_files_per_trigger)
               .where(F.col("ts").isNotNull())
-              .withColumns({"_event": F.col("ts").cast("timestamp"), **keys})
+              .withColumn("_event", F.col("ts").cast("timestamp"))
               .withWatermark("_event", LATENESS))
-    agg = (stream.groupBy(F.window("_event", "1 hour").alias("w"), *keys)
-           .agg(F.min("plant").alias("plant"), F.min("type").alias("type"),
-                F.min("tag").alias("tag"), F.count(F.lit(1)).alias("readings"),
+    agg = (stream.groupBy(F.window("_event", "1 hour").alias("w"), "plant", "type", "tag")
+           .agg(F.count(F.lit(1)).alias("readings"),
                 F.count(v).alias("value_count"), F.sum(v).alias("value_sum"),
                 F.max(v).alias("max_value")))
 
     def on_batch(df: DataFrame, epoch_id: int) -> None:
         rows = df.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
                          "plant", "type", "tag", "readings", "value_count", "value_sum",
-                         "max_value", "_kp", "_kt", "_kg")
+                         "max_value")
         rows = rows.withColumn("day", F.to_date("window_start"))
         days = [r[0] for r in rows.select("day").distinct().collect()]
         if not days:
             return
-        key = F.struct("window_start", norm("plant"), norm("type"), norm("tag"))
+        key = F.struct("window_start", "plant", "type", "tag")
         stored = table.read(days)
         kept = (stored.withColumn("_key", key)
                 .join(rows.select(key.alias("_key")), "_key", "left_anti").drop("_key"))
-        table.rewrite(kept.unionByName(rows.drop("_kp", "_kt", "_kg")), table.stored_partitions(days))
+        table.rewrite(kept.unionByName(rows), table.stored_partitions(days))
 
     writer = (agg.writeStream.outputMode("update").foreachBatch(kept_for(on_batch))
               .option("checkpointLocation", checkpoint))
@@ -227,9 +227,12 @@ def start_hourly_stream(spark: SparkSession, readings_landing: str, root: str, c
 
 def hourly_view(spark: SparkSession, root: str) -> DataFrame:
     table = PartitionedTable(spark, f"{root}/hourly", HOURLY, ("day",))
-    return table.read().select("window_start", "plant", "type", "tag", "readings",
-                               (F.col("value_sum") / F.col("value_count")).alias("mean_value"),
-                               "max_value")
+    keys = {"_kp": norm("plant"), "_kt": norm("type"), "_kg": norm("tag")}
+    return (table.read().groupBy("window_start", *(k.alias(n) for n, k in keys.items()))
+            .agg(spelling("plant"), spelling("type"), spelling("tag"), F.sum("readings").alias("readings"),
+                 (F.sum("value_sum") / F.sum("value_count")).alias("mean_value"),
+                 F.max("max_value").alias("max_value"))
+            .drop(*keys))
 
 
 def start_alarm_feed(spark: SparkSession, readings_landing: str, master: DataFrame,

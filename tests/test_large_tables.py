@@ -7,7 +7,7 @@ from plantpulse import schemas
 from plantpulse.operators import episodes, grid, quality, stats
 from plantpulse.plans import tables
 from plantpulse.sources import csv
-from plantpulse.streaming import reports
+from plantpulse.streaming import common, reports
 
 
 def readings(spark):
@@ -90,3 +90,17 @@ def test_episodes_go_on_over_time_buckets(spark):
     at = lambda i: start + dt.timedelta(minutes=i)
     assert [(r.status, r.start_ts, r.last_ts, r.next_ts, r.readings) for r in found] == [
         ({"g": "Good", "b": None}[s], at(a), at(b - 1), at(b) if b < len(states) else None, b - a) for a, b, s in runs]
+
+
+def test_hourly_stream_aggregates_readings_without_sorting_them(spark, tmp_path, capsys):
+    for part in range(2):
+        readings(spark).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landed")
+    stream = reports.start_hourly_stream(spark, f"{tmp_path}/landed", str(tmp_path), f"{tmp_path}/c", available_now=True, max_files_per_trigger=1)
+    common.run_to_end([stream])
+    capsys.readouterr()
+    stream.explain()
+    told = capsys.readouterr().out
+    assert "StateStoreSave" in told and "SortAggregate" not in told
+    (found,) = reports.hourly_view(spark, str(tmp_path)).collect()
+    values = [float(i) for i in range(45)]
+    assert (found.tag, found.readings, found.mean_value, found.max_value) == ("SO2", 90, sum(values) / 45, 44.0)
