@@ -29,6 +29,8 @@ VERSIONS = "_versions"
 MERGED = "merged="
 # Size of the files that merging aims at.  One task gathers the rows of a file, which are many times larger unpacked.
 FILE_BYTES = 64 << 20
+# Record ids are long, and nearly every row has its own: zstd finds the parts that they share.
+COMPRESSION = "zstd"
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -154,7 +156,7 @@ class PartitionedTable:
         the entries of the partitions they fill, for ``staged`` and ``put``."""
         folder = f"write=w{uuid.uuid4().hex}"
         columns = [c for c in self.schema.fieldNames() if c not in self.partition_cols]
-        writer = rows.select(*columns, *self.partition_cols).write
+        writer = rows.select(*columns, *self.partition_cols).write.option("compression", COMPRESSION)
         (writer.partitionBy(*self.partition_cols) if self.partition_cols else writer).parquet(f"{self.path}/{folder}")
         if not self.partition_cols:
             return [("", folder)]
@@ -225,7 +227,7 @@ class PartitionedTable:
         # With more tasks than files, few tasks gather several.
         (rows.join(F.broadcast(files), F.col(first).eqNullSafe(F.col("_value")))
          .repartition(4 * sum(target.values()), first, part).select(*rows.columns)
-         .write.partitionBy(first).parquet(f"{self.path}/{folder}"))
+         .write.option("compression", COMPRESSION).partitionBy(first).parquet(f"{self.path}/{folder}"))
         with _CHANGING:
             now = set(self._entries())
             # Rows that were replaced meanwhile must not come back; the next run merges them.

@@ -31,7 +31,9 @@ def kept_for(handler):
 
 def for_each_batch(stream: DataFrame, handler, checkpoint: str, available_now: bool,
                    name: str | None = None) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(kept_for(handler)).option("checkpointLocation", checkpoint)
+    """Start ``handler`` on the micro-batches of a stream of landed files.  Its actions
+    read the files again, which costs less than to keep a large micro-batch in memory."""
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     return with_trigger(writer, available_now).start()

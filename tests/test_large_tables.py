@@ -5,7 +5,8 @@ import re
 
 from plantpulse import schemas
 from plantpulse.operators import episodes, grid, quality, stats
-from plantpulse.plans import tables
+from plantpulse.plans import ingest, tables
+from plantpulse.session import configure
 from plantpulse.sources import csv
 from plantpulse.streaming import common, reports
 
@@ -104,3 +105,20 @@ def test_hourly_stream_aggregates_readings_without_sorting_them(spark, tmp_path,
     (found,) = reports.hourly_view(spark, str(tmp_path)).collect()
     values = [float(i) for i in range(45)]
     assert (found.tag, found.readings, found.mean_value, found.max_value) == ("SO2", 90, sum(values) / 45, 44.0)
+
+
+def test_one_task_stores_readings_of_many_files_and_days_without_sorting_them(spark, tmp_path):
+    configure(spark)
+    files, days = 18, 11
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) >= files * days
+    store = ingest.IngestStore(spark, str(tmp_path))
+    ingest.store_readings(store, readings(spark))
+    assert all(f.endswith(".zstd.parquet") for f in store.stored_readings().inputFiles())
+    assert store.stored_readings().count() == 45
+
+
+def test_micro_batches_of_landed_files_are_not_kept_in_memory(spark, tmp_path):
+    readings(spark).write.parquet(f"{tmp_path}/landed")
+    stream, kept = spark.readStream.schema(schemas.READINGS).parquet(f"{tmp_path}/landed"), []
+    common.run_to_end([common.for_each_batch(stream, lambda df, _: kept.append(df.storageLevel.useMemory), f"{tmp_path}/c", True)])
+    assert kept == [False]
