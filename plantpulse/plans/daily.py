@@ -207,6 +207,7 @@ def rerun_late_days(spark: SparkSession, readings: DataFrame, master: DataFrame,
     days = [r[0] for r in late.select("day").collect()]
     if days:
         monitored = enrich.monitored_readings(readings.where(enrich.on_days("ts", days)), master)
-        upsert_by_day(store.health, durations.time_in_state(monitored, "status"), "status")
-        upsert_by_day(store.alarm, durations.time_in_state(monitored, "alarm"), "alarm")
+        health, alarm = durations.health_and_alarm(monitored)
+        upsert_by_day(store.health, health, "status")
+        upsert_by_day(store.alarm, alarm, "alarm")
     return late

@@ -3,8 +3,11 @@
 import datetime as dt
 import re
 
+from pyspark.sql import functions as F
+
 from plantpulse import schemas
-from plantpulse.operators import episodes, grid, quality, stats
+from plantpulse.functions.text import norm
+from plantpulse.operators import durations, enrich, episodes, grid, quality, stats
 from plantpulse.plans import ingest, tables
 from plantpulse.session import configure
 from plantpulse.sources import csv
@@ -122,3 +125,26 @@ def test_micro_batches_of_landed_files_are_not_kept_in_memory(spark, tmp_path):
     stream, kept = spark.readStream.schema(schemas.READINGS).parquet(f"{tmp_path}/landed"), []
     common.run_to_end([common.for_each_batch(stream, lambda df, _: kept.append(df.storageLevel.useMemory), f"{tmp_path}/c", True)])
     assert kept == [False]
+
+
+def monitored(spark):
+    """Made-up readings of three plants that share a tag, some at the same time."""
+    start = dt.datetime(2024, 5, 1, 22)
+    rows = [(start + dt.timedelta(minutes=7 * (i // 3)), ["North", "south", "South ", None][i * i % 4], "Emission", ["SO2", "so2 "][i % 2],
+             float(i % 5), ["Good", "bad", "Bad", None][i // 2 % 4], 1, start) for i in range(90)]
+    master = spark.createDataFrame([("Emission", "SO2", "Stack", 2.0, "mg", "")], schemas.TAG_MASTER)
+    return enrich.monitored_readings(spark.createDataFrame(rows, schemas.READINGS), master)
+
+
+def test_reports_shuffle_each_reading_once_without_texts(spark, capsys):
+    keys = [k for k in shuffle_keys(durations.time_in_state(monitored(spark)), capsys) if "_b#" in k]
+    assert len(keys) == 1 and keys[0].startswith("day#")
+
+
+def test_both_reports_add_up_the_gaps_of_single_readings(spark):
+    rows = monitored(spark)
+    for state, report in zip(("status", "alarm"), durations.health_and_alarm(rows)):
+        gaps = (durations.reading_gaps(rows, state).groupBy("day", norm("plant"), norm("tag"), norm(state))
+                .agg(F.min("plant"), F.min("tag"), F.min(state), F.floor(F.sum("second_diff") / 60)))
+        want = [(r[0], *r[4:]) for r in gaps.collect()]
+        assert sorted(map(tuple, report.collect()), key=repr) == sorted(want, key=repr)
