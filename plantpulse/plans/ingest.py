@@ -115,7 +115,10 @@ class IngestStore:
 
 
 def first_batch(df: DataFrame) -> int | None:
-    """The group id of a set of landed batches: its smallest batch id."""
+    """The group id of a set of landed batches: its smallest batch id.  Rows that
+    bring their ``batch_group`` along need none, so any of theirs is given."""
+    if "batch_group" in df.columns:
+        return next((r[0] for r in df.select("batch_group").take(1)), None)
     return df.agg(F.min("batch_id")).first()[0]
 
 
@@ -126,14 +129,15 @@ def with_group(rows: DataFrame, group: int | None) -> DataFrame:
     return rows.withColumn("batch_group", F.lit(group).cast("long"))
 
 
-def store_readings(store: IngestStore, readings: DataFrame, group: int | None = None) -> None:
-    """Append the batches' readings; their (day, group) partitions are their own."""
+def store_readings(store: IngestStore, readings: DataFrame, group: int | None = None) -> DataFrame | None:
+    """Append the batches' readings; their (day, group) partitions are their own.
+    Returns them as stored, ``None`` if there are none."""
     group = first_batch(readings) if group is None else group
     if group is None:
-        return
+        return None
     rows = (shape.stored_readings_rows(with_group(readings, group), "batch_group")
             .withColumn("day", F.to_date("ts")))
-    store.readings.write_new(rows)
+    return store.readings.write_new(rows)
 
 
 def store_waste(store: IngestStore, waste: DataFrame, group: int | None = None) -> None:

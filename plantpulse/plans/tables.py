@@ -165,7 +165,12 @@ class PartitionedTable:
         return [(partition, folder) for partition in sorted(found)]
 
     def staged(self, new: list[tuple[str, str]]) -> DataFrame:
-        return self._rows(new)
+        """All rows that ``stage`` wrote; their folder is listed as a whole."""
+        if not new:
+            return self._rows([])
+        folders = sorted({f"{self.path}/{folder}" for _, folder in new})
+        return (self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+                .select(*self.schema.fieldNames()))
 
     def put(self, new: list[tuple[str, str]], replaced: list[str]) -> None:
         """Make staged rows part of the table and drop what the ``replaced``
@@ -184,12 +189,13 @@ class PartitionedTable:
                 kept = [e for e in kept if e not in rest]
             self._publish(kept + new)
 
-    def write_new(self, rows: DataFrame) -> None:
+    def write_new(self, rows: DataFrame) -> DataFrame:
         """Write rows whose partitions they replace entirely (for example a
         batch's own ``batch_id`` partitions); a replay rewrites the same
-        partitions, so it never duplicates rows."""
+        partitions, so it never duplicates rows.  Returns the rows as stored."""
         new = self.stage(rows)
         self.put(new, [partition for partition, _ in new])
+        return self.staged(new)
 
     def rewrite(self, rows: DataFrame, touched: list[str]) -> None:
         """Replace the ``touched`` partitions with ``rows`` (which may be

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
-from ..functions.expressions import epoch_seconds, exceeds, floor_div, is_real
-from ..functions.text import norm, spelled_groups, spelling
-from ..operators.sequences import neighbours
+from ..functions.expressions import exceeds, floor_div, is_real
+from ..functions.text import norm, spelling
 from ..operators import durations, enrich
 from ..plans import ingest as job
 from ..plans.tables import PartitionedTable
@@ -42,12 +41,10 @@ TAILS = schemas._schema(
     "tail_ks string, epoch bigint")
 
 
-def _write_mark(df: DataFrame, epoch_id: int) -> int:
-    """What tells a micro-batch from others: its landed files or, where they are
-    not known, its epoch.  Epochs start again with a new checkpoint, files don't."""
-    if "batch_group" not in df.columns:
-        return epoch_id
-    return df.select("batch_group").distinct().agg(F.bit_xor("batch_group")).first()[0]
+def _write_mark(landed: DataFrame) -> int:
+    """What tells a micro-batch from others: its landed files.  Epochs start
+    again with a new checkpoint, files don't."""
+    return landed.select("batch_group").distinct().agg(F.bit_xor("batch_group")).first()[0]
 
 
 def _applied_days(table: PartitionedTable, days, mark: int) -> set:
@@ -66,8 +63,8 @@ def start_health_stream(spark: SparkSession, readings_landing: str, master: Data
     The stream keeps, per day and tag, the last reading in report order (its
     tail) and, per report group, the summed gap seconds.  A micro-batch whose
     readings of a (day, tag) series all come after the series' tail only
-    adds their gaps: the tail is put in front of them as a marker and the gaps
-    of the new readings are summed into their groups.  Series receiving
+    adds their gaps: the first one counts from the tail, and the gaps of the
+    new readings are summed into their groups.  Series receiving
     readings before their tail (late data) are recomputed from all stored
     readings of that series and day.  The report partitions of the touched
     days are then rewritten from the group sums, so work grows with the
@@ -91,54 +88,50 @@ def live_report_handler(spark: SparkSession, master: DataFrame, root: str, state
     tails_tbl = PartitionedTable(spark, f"{root}/_{state}_tails", TAILS, ("day",))
     order = ["_kp", "_kt", "_ks"]
 
-    def keyed(df: DataFrame) -> DataFrame:
-        mon = enrich.monitored_readings(df.where(F.col("ts").isNotNull()), master)
-        mon = durations.with_state(mon, state)
-        return mon.withColumns({"day": F.to_date("ts"), "_kp": norm("plant"), "_kt": norm("type"),
-                                "_kg": norm("tag"), "_ks": norm(state)})
+    def monitored(df: DataFrame) -> DataFrame:
+        return enrich.monitored_readings(df.where(F.col("ts").isNotNull()), master)
+
+    def seconds(rows: DataFrame, name: str, before: DataFrame | None = None) -> DataFrame:
+        return durations.seconds_in_state(rows, state, before=before).withColumnRenamed("seconds", name)
 
     def on_batch(df: DataFrame, epoch_id: int) -> None:
-        group = job.first_batch(df)
-        if group is None:
+        # A micro-batch is always read with all columns, its stored rows only with those in use.
+        landed = job.store_readings(store, df)
+        if landed is None:
             return
-        epoch_id = _write_mark(df, epoch_id)
-        job.store_readings(store, df, group)
-        new = keyed(df.drop("batch_group"))
-        days = sorted({r[0] for r in new.select("day").distinct().collect()}, key=str)
+        if "batch_group" in df.columns:
+            epoch_id = _write_mark(landed)
+        new = monitored(landed)
+        # Many steps below use the series of the micro-batch, so they are computed once:
+        # first the ends of each raw spelling, which needs no sort, then those of the series.
+        work_root(spark)
+        spelled = (durations.with_state(new, state).groupBy(F.to_date("ts").alias("day"), "plant", "type", "tag", state)
+                   .agg(F.min("ts").alias("_from"), F.max("ts").alias("_to"))
+                   .withColumns({"_kp": norm("plant"), "_kt": norm("type"), "_kg": norm("tag"), "_ks": norm(state)}))
+        series = (spelled.groupBy("day", "_kg")
+                  .agg(F.min(F.struct(F.col("_from").alias("ts"), *order)).alias("_first"),
+                       F.max(F.struct(F.col("_to").alias("ts"), *order)).alias("_last")).checkpoint())
+        days = sorted({r[0] for r in series.select("day").distinct().collect()}, key=str)
         if not days:
             return
         tails = tails_tbl.read(days).drop("epoch")
-        series = (new.groupBy("day", "_kg")
-                  .agg(F.min(F.struct("ts", *order)).alias("_first"),
-                       F.max(F.struct("ts", *order)).alias("_last")))
         tail = F.struct(F.col("tail_ts").alias("ts"), F.col("tail_kp").alias("_kp"),
                         F.col("tail_kt").alias("_kt"), F.col("tail_ks").alias("_ks"))
-        series = (series.join(tails, ["day", "_kg"], "left")
-                  .withColumn("_in_order", F.col("tail_ts").isNull() | (F.col("_first") > tail)))
-        # Many steps below use it, so it is computed once.
-        work_root(spark)
-        series = enrich.broadcast_if_small(series.checkpoint())
+        series = enrich.broadcast_if_small(
+            series.join(tails, ["day", "_kg"], "left")
+            .withColumn("_in_order", F.col("tail_ts").isNull() | (F.col("_first") > tail)))
+
+        def of_series(rows: DataFrame, some: DataFrame) -> DataFrame:
+            return (rows.withColumns({"day": F.to_date("ts"), "_kg": norm("tag")})
+                    .join(some.select("day", "_kg"), ["day", "_kg"], "left_semi").drop("day", "_kg"))
 
         todo = [d for d in days if d not in _applied_days(groups_tbl, days, epoch_id)]
         if todo:
             in_order = series.where("_in_order").where(F.col("day").isin(todo))
-            fresh = new.join(in_order.select("day", "_kg"), ["day", "_kg"], "left_semi")
-            markers = in_order.where(F.col("tail_ts").isNotNull()).select(
-                "day", "_kg", F.col("tail_ts").alias("ts"), F.col("tail_kp").alias("_kp"),
-                F.col("tail_kt").alias("_kt"), F.col("tail_ks").alias("_ks"))
-            cols = ["day", "_kg", "ts", "_kp", "_kt", "_ks", "plant", "tag", state]
-            both = (fresh.select(*cols, F.lit(1).alias("_m"))
-                    .unionByName(markers.select(*cols[:6], F.lit(None).cast("string").alias("plant"),
-                                                F.lit(None).cast("string").alias("tag"),
-                                                F.lit(None).cast("string").alias(state),
-                                                F.lit(0).alias("_m"))))
-            gaps = neighbours(both, ["day", "_kg"], "ts", order + ["_m"],
-                              durations.DEFAULT_GAP_BUCKET_SECONDS, prev=True, ts_only=True)
-            gaps = gaps.where(F.col("_m") == 1).withColumn(
-                "_gap", epoch_seconds("ts") - epoch_seconds(F.col("_prev.ts")))
-            added = spelled_groups(gaps, ["day", "_kp", "_kg", "_ks"], ["plant", "tag", state],
-                                   {"_p": F.sum("_gap")}, {"_add": F.sum("_p")})
             late = series.where(~F.col("_in_order")).where(F.col("day").isin(todo))
+            some_late = not late.isEmpty()
+            fresh = of_series(new, in_order) if some_late or todo != days else new
+            added = seconds(fresh, "_add", in_order.where(F.col("tail_ts").isNotNull()).select("day", "_kg", "tail_ts"))
             key = ["day", "_kp", "_kg", "_ks"]
             old = (groups_tbl.read(todo)
                    .join(late.select("day", "_kg"), ["day", "_kg"], "left_anti"))
@@ -154,13 +147,10 @@ def live_report_handler(spark: SparkSession, master: DataFrame, root: str, state
                 F.when(F.col("o.secs").isNull() & F.col("a._add").isNull(), None)
                 .otherwise(F.coalesce(F.col("o.secs"), F.lit(0)) + F.coalesce(F.col("a._add"), F.lit(0)))
                 .cast("long").alias("secs"))
-            if not late.isEmpty():
+            if some_late:
                 stored = (store.readings.read(todo)
                           .select(*schemas.READINGS.fieldNames()[:6]))
-                redo = keyed(stored).join(late.select("day", "_kg"), ["day", "_kg"], "left_semi")
-                redone = durations.reading_gaps(redo, state)
-                redone = spelled_groups(redone, ["day", "_kp", "_kg", "_ks"], ["plant", "tag", state],
-                                        {"_p": F.sum("second_diff")}, {"secs": F.sum("_p")})
+                redone = seconds(of_series(monitored(stored), late), "secs")
                 merged = merged.unionByName(redone.withColumnRenamed(state, "state"))
             rows = (merged.withColumn("epoch", F.lit(epoch_id).cast("long")))
             groups_tbl.rewrite(rows, groups_tbl.stored_partitions(todo))

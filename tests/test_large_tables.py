@@ -75,6 +75,9 @@ def test_snapshots_are_compressed(spark, tmp_path):
 def test_stored_readings_are_read_again_only_for_late_ones(spark, tmp_path, monkeypatch):
     master = spark.createDataFrame([("Emission", "SO2", "Stack", 20.0, "mg", "")], schemas.TAG_MASTER)
     monkeypatch.setattr(reports.durations, "reading_gaps", None)
+    read = tables.PartitionedTable.read
+    monkeypatch.setattr(tables.PartitionedTable, "read",
+                        lambda table, *days: None if table.path.endswith("/readings") else read(table, *days))
     reports.live_report_handler(spark, master, str(tmp_path))(readings(spark), 0)
     assert reports.report_table(spark, str(tmp_path)).read().agg({"minutes": "sum"}).first()[0] == 39
 
@@ -148,3 +151,12 @@ def test_both_reports_add_up_the_gaps_of_single_readings(spark):
                 .agg(F.min("plant"), F.min("tag"), F.min(state), F.floor(F.sum("second_diff") / 60)))
         want = [(r[0], *r[4:]) for r in gaps.collect()]
         assert sorted(map(tuple, report.collect()), key=repr) == sorted(want, key=repr)
+
+
+def test_first_gap_counts_from_the_reading_before(spark):
+    rows = readings(spark).where(F.minute("ts") == 20).limit(1)
+    master = spark.createDataFrame([("Emission", "SO2", "Stack", 20.0, "mg", "")], schemas.TAG_MASTER)
+    start = dt.datetime(2024, 5, 1)
+    before = spark.createDataFrame([(start.date(), "so2", start)], "day date, _kg string, tail_ts timestamp_ntz")
+    found = durations.seconds_in_state(enrich.monitored_readings(rows, master), before=before)
+    assert [r.seconds for r in found.collect()] == [1200]
